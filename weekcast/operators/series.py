@@ -59,7 +59,8 @@ def fill_week_gaps(
     keys = list(keys)
     ordered = Window.partitionBy(*keys).orderBy(week_col)
     wk = F.col(week_col)
-    nxt = F.lead(wk).over(ordered)
+    df = df.withColumn("_next", F.lead(wk).over(ordered))
+    nxt = F.col("_next")
     first_gap = F.next_day(wk, "Mon")
     last_gap = F.date_sub(nxt, 1)
     gaps = F.when(nxt.isNotNull() & (first_gap <= last_gap),
