@@ -12,7 +12,8 @@ from weekcast.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="weekcast-tests")
+    session = local_session(cores=4, shuffle_partitions=8, app="weekcast-tests",
+                            warehouse=tempfile.mkdtemp(prefix="weekcast-test-warehouse-"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weekcast-test-ckpt-"))

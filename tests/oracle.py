@@ -20,7 +20,9 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
+        return None
+    if not isinstance(v, (list, tuple, str, bytes)) and not hasattr(v, "tolist") and pd.isna(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -45,7 +47,15 @@ def _rows(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, round(v, 6) if isinstance(v, float) else (str(v) if v is not None else "")) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, 0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, 0, round(float(v), 6), ""))
+        else:
+            out.append((0, 1, 0.0, str(v)))
+    return tuple(out)
 
 
 def assert_same(spark_df, sql: str, folder: str, rel: float = 1e-7, abs_: float = 1e-9, columns=None):

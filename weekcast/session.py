@@ -7,10 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "weekcast") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "weekcast",
+                  warehouse: str | None = None) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
+    builder = SparkSession.builder
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
