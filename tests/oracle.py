@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -28,6 +29,8 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.time() == dt.time(0):

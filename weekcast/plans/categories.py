@@ -50,12 +50,12 @@ def category_pairs(demand: DataFrame, rules: Rules = DEFAULT_RELABEL_RULES) -> D
 
 
 def completed_category_weeks(demand: DataFrame, as_of=DEFAULT_AS_OF, since: dt.date | None = None,
-                             rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
+                             rules: Rules = DEFAULT_RELABEL_RULES, measures=MEASURES) -> DataFrame:
     """Category-week sums and ``rows`` of completed weeks (any weekday), optionally from ``since``."""
     rows = completed_weeks(demand, as_of)
     if since is not None:
         rows = rows.where(F.col("begin_of_week") >= F.lit(since))
-    return _category_week_totals(rows, rules)
+    return _category_week_totals(rows, rules, measures=measures)
 
 
 def match_categories(category_weeks: DataFrame, pattern: str = ADVENT_PATTERN) -> DataFrame:

@@ -69,7 +69,7 @@ def cluster_series(
     rules: Rules = DEFAULT_RELABEL_RULES,
 ) -> DataFrame:
     """Gap-filled weekly series per cluster with ``y`` and a ``valid`` flag."""
-    cw = completed_category_weeks(demand, as_of, since, rules)
+    cw = completed_category_weeks(demand, as_of, since, rules, measures=SERIES_MEASURES)
     ct = cluster_week_totals(cw, mapping, measures=SERIES_MEASURES)
     return flag_series(gap_filled_series(ct, ["cluster"]), ["cluster"])
 
