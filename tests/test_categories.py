@@ -23,6 +23,9 @@ CASES = [
     ("weekly_demand_measures", C.weekly_demand_measures, O.WEEKLY_DEMAND_MEASURES_SQL),
     ("category_log_rates", C.category_log_rates, O.CATEGORY_LOG_RATES_SQL),
     ("restated_category_week_totals", C.restated_category_week_totals, O.RESTATED_CATEGORY_WEEK_TOTALS_SQL),
+    ("completed_weeks", C.completed_weeks_job, O.COMPLETED_WEEKS_SQL),
+    ("advent_week_grid", C.advent_week_grid, O.ADVENT_WEEK_GRID_SQL),
+    ("densified_category_weeks", C.densified_category_weeks, O.DENSIFIED_CATEGORY_WEEKS_SQL),
 ]
 
 
@@ -51,3 +54,14 @@ def test_relabel_rules_on_hand_made_keys(spark):
     key = category_key()
     got = df.select(relabel_category(key).alias("c"), relabel_rule(key).alias("r")).collect()
     assert [(g.c, g.r) for g in got] == [(c, r) for _, _, c, r in rows]
+
+
+def test_schema_is_enforced(spark, tmp_path):
+    import datetime as dt
+
+    from weekcast.sources.demand import read_demand
+
+    bad = spark.createDataFrame([(1, dt.date(2024, 1, 1), "Duft")], "article_id int, begin_of_week date, x string")
+    bad.write.parquet(str(tmp_path / "demand_weeks.parquet"))
+    with pytest.raises(ValueError):
+        read_demand(spark, str(tmp_path))

@@ -29,24 +29,35 @@ from pyspark.sql import functions as F
 from weekcast.session import checkpoint_dir
 
 
+def week_key_grid(weeks: DataFrame, keys: DataFrame, week_col: str = "begin_of_week",
+                  key: str = "category_level") -> DataFrame:
+    """Every (week, key) combination of two small sets, without a cross join.
+
+    Keys are numbered ``1..K`` (``K`` is counted first, a scalar), each week
+    emits the numbers with a generator, and the names come back by an
+    equi-join on the number.  The grid has ``W x K`` rows by definition.
+    """
+    numbered = keys.select(key).distinct()
+    numbered = numbered.withColumn("_id", F.dense_rank().over(Window.orderBy(key)))
+    total = numbered.count()
+    if total == 0:
+        return weeks.select(week_col, F.lit(None).cast("string").alias(key)).limit(0)
+    grid = weeks.select(week_col).distinct().select(
+        week_col, F.explode(F.sequence(F.lit(1), F.lit(total))).alias("_id"))
+    return grid.join(numbered, "_id").select(week_col, key)
+
+
 def dense_panel(rates: DataFrame, value_col: str = "log_rate", week_col: str = "begin_of_week",
                 key: str = "category_level") -> DataFrame:
     """Long week x category panel with 0 where a category has no row that week.
 
-    Categories are numbered ``1..K`` (``K`` is counted first, a scalar);
-    every observed week then emits ids ``1..K`` with a generator and picks up
-    its value by an equi-join on (week, id).  Category names are never used as
-    column names, so names differing only in case stay apart.
+    Every observed week gets every observed category (``week_key_grid``) and
+    picks up its value by an equi-join on (week, category).  Category names are
+    never used as column names, so names differing only in case stay apart.
     """
-    cats = rates.select(key).distinct()
-    cats = cats.withColumn("_id", F.dense_rank().over(Window.orderBy(key)))
-    total = cats.count()
-    weeks = rates.select(week_col).distinct()
-    grid = weeks.select(week_col, F.explode(F.sequence(F.lit(1), F.lit(max(total, 1)))).alias("_id"))
-    if total == 0:
-        grid = grid.limit(0)
-    values = rates.join(cats, key).select(week_col, "_id", F.col(value_col).alias("value"))
-    panel = grid.join(values, [week_col, "_id"], "left").join(cats, "_id")
+    grid = week_key_grid(rates, rates, week_col, key)
+    values = rates.select(week_col, key, F.col(value_col).alias("value"))
+    panel = grid.join(values, [week_col, key], "left")
     return panel.select(week_col, key, F.coalesce("value", F.lit(0.0)).alias("value"))
 
 

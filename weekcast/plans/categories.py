@@ -229,3 +229,32 @@ def restated_category_week_totals(spark: SparkSession, folder: str) -> DataFrame
     return cat.groupBy("category_level", "begin_of_week").agg(
         *[F.sum(m).alias(m) for m in MEASURES], F.sum("moved_rows").alias("moved_rows")
     )
+
+
+def advent_grid(category_weeks: DataFrame, pattern: str = ADVENT_PATTERN) -> DataFrame:
+    """Every observed week for every category matching ``pattern``, zero measures where it has no row."""
+    from weekcast.operators.clustering import week_key_grid
+
+    grid = week_key_grid(category_weeks, match_categories(category_weeks, pattern))
+    zero = {m: F.lit(0).cast("long") if m.startswith("num_") else F.lit(0.0) for m in MEASURES}
+    joined = grid.join(category_weeks, ["begin_of_week", "category_level"], "left")
+    return joined.select("category_level", "begin_of_week",
+                         *[F.coalesce(F.col(m), zero[m]).alias(m) for m in MEASURES])
+
+
+def completed_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with its declared schema, rows of completed weeks only, every row as loaded."""
+    return completed_weeks(read_demand(spark, folder))
+
+
+def advent_week_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Advent categories with a row in every observed week, zero where they sold nothing."""
+    return advent_grid(completed_category_weeks(read_demand(spark, folder)))
+
+
+def densified_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Category-week totals with Advent categories densified to every observed week."""
+    cw = completed_category_weeks(read_demand(spark, folder))
+    advent = match_categories(cw)
+    others = cw.join(advent, "category_level", "left_anti").select("category_level", "begin_of_week", *MEASURES)
+    return others.unionByName(advent_grid(cw))

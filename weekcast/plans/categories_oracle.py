@@ -133,3 +133,28 @@ SELECT {_CAT} AS category_level, begin_of_week,
        coalesce(sum(num_sold_items), 0) AS num_sold_items, coalesce(sum(num_instock_items), 0) AS num_instock_items,
        count(*) FILTER (WHERE moved) AS moved_rows
 FROM j GROUP BY 1, 2"""
+
+COMPLETED_WEEKS_SQL = """
+SELECT article_id, begin_of_week, category_level_1, category_level_2, qty, qty_capped, num_sold_items,
+       num_instock_items, loaded_at
+FROM demand_weeks WHERE begin_of_week < DATE '2024-12-16'"""
+
+_ADVENT = _CW + """, weeks AS (
+  SELECT DISTINCT begin_of_week FROM cw
+), adv AS (
+  SELECT DISTINCT category_level FROM cw WHERE contains(category_level, 'Advent')
+), grid AS (
+  SELECT a.category_level, w.begin_of_week,
+         coalesce(cw.qty, 0) AS qty, coalesce(cw.qty_capped, 0) AS qty_capped,
+         coalesce(cw.num_sold_items, 0) AS num_sold_items, coalesce(cw.num_instock_items, 0) AS num_instock_items
+  FROM adv a CROSS JOIN weeks w LEFT JOIN cw USING (category_level, begin_of_week)
+)"""
+
+ADVENT_WEEK_GRID_SQL = _ADVENT + """
+SELECT category_level, begin_of_week, qty, qty_capped, num_sold_items, num_instock_items FROM grid"""
+
+DENSIFIED_CATEGORY_WEEKS_SQL = _ADVENT + """
+SELECT category_level, begin_of_week, qty, qty_capped, num_sold_items, num_instock_items FROM grid
+UNION ALL
+SELECT category_level, begin_of_week, qty, qty_capped, num_sold_items, num_instock_items FROM cw
+WHERE category_level NOT IN (SELECT category_level FROM adv)"""
