@@ -107,3 +107,41 @@ def test_cluster_forecast_shape(spark, sf_mid):
              .collect()}
     assert per == {c: n + 104 for c, n in weeks.items()}
     assert out.where(F.col("seasonality").isNull()).count() == 0
+
+
+def test_estimated_fit_never_worse_than_first_cycle(spark, sf_mid):
+    grid = {r.cluster: r.sse for r in FC.holt_winters_params(spark, sf_mid).collect()}
+    est = FC.holt_winters_estimated_params(spark, sf_mid).collect()
+    assert {r.cluster for r in est} == set(grid)
+    for r in est:
+        assert r.sse <= grid[r.cluster] + 1e-9
+        assert 0 <= r.beta <= r.alpha <= 1 and 0 <= r.gamma <= 1 - r.alpha + 1e-12
+        assert len(r.initial_season) == 52
+
+
+def test_estimated_fit_recovers_exact_model(spark):
+    # a noise-free series made by the model itself from a known start state
+    a, b, g, m = 0.4, 0.2, 0.3, 4
+    level, slope, season = 3.0, 0.5, [1.0, -2.0, 0.5, 0.5]
+    y = []
+    for t in range(24):
+        st = season[t]
+        v = level + slope + st + (0.3 if t % 5 == 0 else -0.1)
+        y.append(v)
+        new_level = a * (v - st) + (1 - a) * (level + slope)
+        new_slope = b * (new_level - level) + (1 - b) * slope
+        season.append(g * (v - level - slope) + (1 - g) * st)
+        level, slope = new_level, new_slope
+    from weekcast.operators.holt_winters import fit_holt_winters_estimated
+
+    r = fit_holt_winters_estimated(_long(spark, {"a": y}), ["k"], period=4).first()
+    first = fit_holt_winters(_long(spark, {"a": y}), ["k"], period=4).first()
+    assert r.sse <= first.sse
+    assert len(r.fitted) == len(y)
+    assert r.sse == pytest.approx(sum((u - f) ** 2 for u, f in zip(y, r.fitted)), rel=1e-9, abs=1e-12)
+
+
+def test_estimated_forecast_shape(spark, sf_small):
+    out = FC.cluster_forecast_estimated(spark, sf_small)
+    base = FC.cluster_forecast(spark, sf_small)
+    assert out.count() == base.count()

@@ -267,3 +267,128 @@ def history_and_forecast(models: DataFrame, keys: Sequence[str], horizon: int =
     rows = models.select(*keys, F.explode(F.concat(hist, fut)).alias("_r"))
     return rows.select(*keys, F.col("_r.w").alias(week_col), F.col("_r.v").alias("value"),
                        F.col("_r.f").alias("is_forecast"))
+
+
+# ---- estimated start state -------------------------------------------------------------------
+#
+# For fixed (alpha, beta, gamma) every state value is affine in the m + 2 start
+# values (level, slope, m seasonal values): the recursion is run on coefficient
+# vectors over [start values, 1], giving fitted = A x0 + c.  The start values
+# minimising the squared error are a least-squares solution (minimum norm: the
+# system has rank m + 1, since a constant can move between level and season).
+# The parameters are then chosen by the grid and refined by a pattern search
+# with shrinking steps inside 0 <= beta <= alpha <= 1, 0 <= gamma <= 1 - alpha.
+
+
+def _affine_run(y: np.ndarray, m: int, params: np.ndarray):
+    """Coefficient recursion for P parameter sets on one series ``y`` (length n)."""
+    n = len(y)
+    p = len(params)
+    width = m + 3
+    const = m + 2
+    a, b, g = params[:, 0:1], params[:, 1:2], params[:, 2:3]
+    level = np.zeros((p, width))
+    level[:, 0] = 1.0
+    slope = np.zeros((p, width))
+    slope[:, 1] = 1.0
+    season = np.zeros((p, m, width))
+    for j in range(m):
+        season[:, j, 2 + j] = 1.0
+    fitted = np.empty((p, n, width))
+    unit = np.zeros(width)
+    unit[const] = 1.0
+    for t in range(n):
+        j = t % m
+        s_old = season[:, j, :]
+        lb = level + slope
+        fitted[:, t, :] = lb + s_old
+        yv = y[t] * unit
+        new_level = a * (yv - s_old) + (1 - a) * lb
+        slope = b * (new_level - level) + (1 - b) * slope
+        season[:, j, :] = g * (yv - lb) + (1 - g) * s_old
+        level = new_level
+    return fitted, level, slope, season
+
+
+def _affine_score(y: np.ndarray, m: int, params: np.ndarray):
+    fitted, level, slope, season = _affine_run(y, m, params)
+    design, offset = fitted[:, :, : m + 2], fitted[:, :, m + 2]
+    target = y[None, :] - offset
+    x0 = np.einsum("pkn,pn->pk", np.linalg.pinv(design), target)
+    resid = target - np.einsum("pnk,pk->pn", design, x0)
+    sse = (resid ** 2).sum(axis=1)
+    return sse, x0, fitted, level, slope, season
+
+
+def _feasible(params: np.ndarray) -> np.ndarray:
+    a = np.clip(params[:, 0], 0.0, 1.0)
+    b = np.clip(params[:, 1], 0.0, a)
+    g = np.clip(params[:, 2], 0.0, 1.0 - a)
+    return np.stack([a, b, g], axis=1)
+
+
+def fit_estimated(y: np.ndarray, m: int, grid: np.ndarray, steps=(0.1, 0.05, 0.025, 0.0125, 0.00625, 0.003125),
+                  max_moves: int = 25):
+    """Parameters and start state of one series by least squared one-step error."""
+    sse, *_ = _affine_score(y, m, grid)
+    best_i = int(np.argmin(np.round(sse, 9)))
+    best, best_sse = grid[best_i].copy(), float(sse[best_i])
+    moves = np.array([[1, 0, 0], [-1, 0, 0], [0, 1, 0], [0, -1, 0], [0, 0, 1], [0, 0, -1],
+                      [1, 1, 0], [-1, -1, 0], [1, 0, -1], [-1, 0, 1]], dtype=float)
+    for step in steps:
+        for _ in range(max_moves):
+            cand = _feasible(best[None, :] + step * moves)
+            cand_sse, *_ = _affine_score(y, m, cand)
+            i = int(np.argmin(cand_sse))
+            if cand_sse[i] < best_sse - 1e-12:
+                best, best_sse = cand[i], float(cand_sse[i])
+            else:
+                break
+    sse, x0, fitted, level, slope, season = _affine_score(y, m, best[None, :])
+    vec = np.append(x0[0], 1.0)
+    fit_values = fitted[0] @ vec
+    n = len(y)
+    last = np.array([season[0, (n + k) % m, :] @ vec for k in range(m)])
+    return best, float(sse[0]), x0[0], fit_values, float(level[0] @ vec), float(slope[0] @ vec), last
+
+
+ESTIMATED_FIELDS = FIT_FIELDS + [
+    T.StructField("initial_level", T.DoubleType()),
+    T.StructField("initial_slope", T.DoubleType()),
+    T.StructField("initial_season", T.ArrayType(T.DoubleType())),
+]
+
+
+def _estimated_batches(keys: Sequence[str], period: int, grid: np.ndarray):
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rows = []
+            for _, rec in pdf.iterrows():
+                y = np.asarray(rec["y"], dtype=float)
+                params, sse, x0, fitted, level, slope, last = fit_estimated(y, period, grid)
+                rows.append({
+                    **{k: rec[k] for k in keys},
+                    "alpha": params[0], "beta": params[1], "gamma": params[2], "sse": sse,
+                    "n_weeks": np.int32(len(y)), "first_week": rec["first_week"], "last_week": rec["last_week"],
+                    "level": level, "slope": slope, "season": list(last), "fitted": list(fitted), "y": list(y),
+                    "initial_level": float(x0[0]), "initial_slope": float(x0[1]),
+                    "initial_season": [float(v) for v in x0[2:]],
+                })
+            yield pd.DataFrame(rows)
+
+    return fit
+
+
+def fit_holt_winters_estimated(series: DataFrame, keys: Sequence[str], value_col: str = "y",
+                               week_col: str = "begin_of_week", period: int = 52, grid_steps: int = 5) -> DataFrame:
+    """Like ``fit_holt_winters`` but the start state is estimated jointly with continuous parameters.
+
+    One series per task row; the work per series is a few hundred small
+    least-squares solves, independent of the other series.
+    """
+    keys = list(keys)
+    arrays = series_arrays(series, keys, value_col, week_col)
+    schema = T.StructType([arrays.schema[k] for k in keys] + ESTIMATED_FIELDS)
+    return arrays.mapInPandas(_estimated_batches(keys, period, parameter_grid(grid_steps)), schema)

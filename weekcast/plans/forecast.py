@@ -251,3 +251,26 @@ def article_holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame
     fc = forecast_rows(models, ["article_id"], HORIZON, PERIOD, extra=["alpha", "beta", "gamma"])
     return fc.select("article_id", "h", "begin_of_week", F.expm1("forecast").alias("forecast"), "alpha", "beta",
                      "gamma")
+
+
+# ---- estimated start state --------------------------------------------------------------------
+
+
+def _estimated_models(spark: SparkSession, folder: str) -> DataFrame:
+    from weekcast.operators.holt_winters import fit_holt_winters_estimated
+
+    return fit_holt_winters_estimated(_cluster_flagged(spark, folder).where("valid"), ["cluster"], "y",
+                                      period=PERIOD)
+
+
+def holt_winters_estimated_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster: parameters and start state fitted jointly by least squared one-step error."""
+    return _estimated_models(spark, folder).select(
+        "cluster", "alpha", "beta", "gamma", "sse", "n_weeks", "last_week", "level", "slope",
+        "initial_level", "initial_slope", "initial_season")
+
+
+def cluster_forecast_estimated(spark: SparkSession, folder: str) -> DataFrame:
+    """Output B with the estimated-start model: fitted history plus 104 forecast weeks per cluster."""
+    table = forecast_table(_estimated_models(spark, folder), ["cluster"])
+    return back_transform(table, "cluster", "cluster")
