@@ -106,6 +106,11 @@ def profile_distance(dist: DataFrame) -> DataFrame:
         F.sqrt(F.sum((F.col("da") - F.col("db")) ** 2)).alias("e"))
 
 
+# Ward works on the category dimension.  The per-round state holds at most
+# MAX_POINTS^2 centroid values, which bounds every broadcast side below.
+MAX_POINTS = 1000
+
+
 class RoundStore:
     """Per-round state written as Parquet under the session's checkpoint folder.
 
@@ -156,49 +161,66 @@ def ward_linkage(spark: SparkSession, features: DataFrame, point: str = "categor
     cluster name (a cluster is named by its smallest member).  The result is
     materialised in the checkpoint folder and returned as a scan of it.
     """
+    points = features.select(point).distinct().count()
+    if points > MAX_POINTS:
+        raise ValueError(f"{points} points exceed the Ward clustering bound of {MAX_POINTS}; cluster a coarser "
+                         "dimension (categories, not articles)")
     store = RoundStore(spark, "ward")
-    cent = features.select(F.col(point).alias("cid"), F.col(dim).alias("c"), F.col(value).cast("double").alias("v"))
-    sizes = features.select(F.col(point).alias("cid")).distinct().select(
-        "cid", F.lit(1).cast("long").alias("n"), F.array("cid").alias("members"))
-    cent, sizes = store.save(cent, "centroids"), store.save(sizes, "sizes")
+    # one long state table per round: centroid rows (kind 'c'), cluster rows ('s'), merges of the round ('m')
+    empty_members = F.lit(None).cast("array<string>")
+    cent0 = features.select(F.lit("c").alias("kind"), F.col(point).alias("cid"), F.col(dim).alias("c"),
+                            F.col(value).cast("double").alias("v"), F.lit(None).cast("long").alias("n"),
+                            empty_members.alias("members"), F.lit(None).cast("double").alias("height"))
+    sizes0 = features.select(F.col(point).alias("cid")).distinct().select(
+        F.lit("s").alias("kind"), "cid", F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
+        F.lit(1).cast("long").alias("n"), F.array("cid").alias("members"), F.lit(None).cast("double").alias("height"))
+    state = store.save(cent0.unionByName(sizes0), "state")
     merge_parts: list[DataFrame] = []
-    remaining = sizes.count()
+    remaining = state.where(F.col("kind") == "s").count()
     while remaining > 1:
+        cent = state.where(F.col("kind") == "c").select("cid", "c", "v")
+        sizes = state.where(F.col("kind") == "s").select("cid", "n", "members")
         ca = cent.select(F.col("cid").alias("a"), "c", F.col("v").alias("va"))
-        cb = cent.select(F.col("cid").alias("b"), "c", F.col("v").alias("vb"))
+        cb = F.broadcast(cent.select(F.col("cid").alias("b"), "c", F.col("v").alias("vb")))
         sq = ca.join(cb, "c").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
             F.sum((F.col("va") - F.col("vb")) ** 2).alias("sq"))
-        na = sizes.select(F.col("cid").alias("a"), F.col("n").alias("na"))
-        nb = sizes.select(F.col("cid").alias("b"), F.col("n").alias("nb"))
+        na = F.broadcast(sizes.select(F.col("cid").alias("a"), F.col("n").alias("na")))
+        nb = F.broadcast(sizes.select(F.col("cid").alias("b"), F.col("n").alias("nb")))
         cost = sq.join(na, "a").join(nb, "b").select(
             "a", "b", (F.sqrt(2.0 * F.col("na") * F.col("nb") / (F.col("na") + F.col("nb"))) * F.sqrt("sq"))
             .alias("cost"))
         nn = cost.groupBy("a").agg(F.min(F.struct("cost", "b")).alias("best")).select(
             "a", F.col("best.b").alias("nn"), F.col("best.cost").alias("cost"))
-        other = nn.select(F.col("a").alias("nn"), F.col("nn").alias("a"))
-        mutual = store.save(nn.join(other, ["a", "nn"]).where(F.col("a") < F.col("nn")).select(
-            F.col("a").alias("keep"), F.col("nn").alias("gone"), F.col("cost").alias("height")), "mutual")
-        remap = mutual.select(F.col("gone").alias("cid"), F.col("keep").alias("new"))
-        new_sizes = sizes.join(remap, "cid", "left").withColumn("new", F.coalesce("new", "cid"))
-        merged = new_sizes.groupBy("new").agg(F.sum("n").alias("n"),
-                                              F.array_sort(F.flatten(F.collect_list("members"))).alias("members"))
-        merge_parts.append(store.save(
-            merged.join(mutual.select(F.col("keep").alias("new"), "height"), "new").select("height", F.col("n")
-                                                                                        .alias("size"), "members"),
-            "merges"))
-        cent = store.save(
-            cent.join(sizes.select("cid", "n"), "cid").join(remap, "cid", "left")
-            .withColumn("new", F.coalesce("new", "cid"))
-            .groupBy("new", "c").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
-            .withColumnRenamed("new", "cid"), "centroids")
-        sizes = store.save(merged.withColumnRenamed("new", "cid"), "sizes")
-        remaining = sizes.count()
+        other = F.broadcast(nn.select(F.col("a").alias("nn"), F.col("nn").alias("a")))
+        mutual = nn.join(other, ["a", "nn"]).where(F.col("a") < F.col("nn")).select(
+            F.col("a").alias("keep"), F.col("nn").alias("gone"), F.col("cost").alias("height"))
+        remap = F.broadcast(mutual.select(F.col("gone").alias("cid"), F.col("keep").alias("new")))
+        new_sizes = sizes.join(remap, "cid", "left").withColumn("new", F.coalesce("new", "cid")).groupBy("new").agg(
+            F.sum("n").alias("n"), F.array_sort(F.flatten(F.collect_list("members"))).alias("members"))
+        merges = new_sizes.join(F.broadcast(mutual.select(F.col("keep").alias("new"), "height")), "new")
+        new_cent = (cent.join(F.broadcast(sizes.select("cid", "n")), "cid").join(remap, "cid", "left")
+                    .withColumn("new", F.coalesce("new", "cid"))
+                    .groupBy("new", "c").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v")))
+        state = store.save(
+            new_cent.select(F.lit("c").alias("kind"), F.col("new").alias("cid"), "c", "v",
+                            F.lit(None).cast("long").alias("n"), empty_members.alias("members"),
+                            F.lit(None).cast("double").alias("height"))
+            .unionByName(new_sizes.select(F.lit("s").alias("kind"), F.col("new").alias("cid"),
+                                          F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
+                                          "n", "members", F.lit(None).cast("double").alias("height")))
+            .unionByName(merges.select(F.lit("m").alias("kind"), F.col("new").alias("cid"),
+                                       F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
+                                       "n", "members", "height")),
+            "state")
+        merge_parts.append(state)
+        remaining = state.where(F.col("kind") == "s").count()
     if not merge_parts:
         store.close()
         return spark.createDataFrame([], "step int, height double, size bigint, members array<string>")
     merges = merge_parts[0]
     for part in merge_parts[1:]:
         merges = merges.unionByName(part)
+    merges = merges.where(F.col("kind") == "m").select("height", F.col("n").alias("size"), "members")
     order = Window.orderBy("height", "members")
     tree = merges.select(F.row_number().over(order).cast("int").alias("step"), "height", "size", "members")
     return store.save_result(tree, "tree")

@@ -37,9 +37,18 @@ def kept_panel(panel: DataFrame) -> DataFrame:
     return CL.standardize(panel.join(flat, "category_level", "left_anti"))
 
 
+def materialized_rates(demand: DataFrame, **kw) -> DataFrame:
+    """The category-week log rates (categories x weeks rows), computed once and checkpointed.
+
+    Every later step reads this small table instead of rescanning the feed.
+    """
+    checkpoint_dir(demand.sparkSession)
+    return log_rates(demand, **kw).checkpoint(eager=True)
+
+
 def distances(demand: DataFrame, **kw) -> DataFrame:
     """Correlation distance ``d`` of every ordered pair of kept categories."""
-    panel = CL.dense_panel(log_rates(demand, **kw))
+    panel = CL.dense_panel(materialized_rates(demand, **kw))
     return CL.correlation_distance(CL.correlation_pairs(kept_panel(panel)))
 
 
@@ -76,18 +85,18 @@ def category_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_category_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Panel standardised per category to mean 0 and unit population deviation."""
-    panel = CL.dense_panel(log_rates(read_demand(spark, folder)))
+    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder)))
     return CL.standardize(panel).select("begin_of_week", "category_level", "z")
 
 
 def flat_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories whose clustering series is constant since 2018."""
-    return CL.flat_series(CL.dense_panel(log_rates(read_demand(spark, folder))))
+    return CL.flat_series(CL.dense_panel(materialized_rates(read_demand(spark, folder))))
 
 
 def category_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of non-constant categories."""
-    panel = CL.dense_panel(log_rates(read_demand(spark, folder)))
+    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder)))
     return CL.correlation_pairs(kept_panel(panel))
 
 
