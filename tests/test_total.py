@@ -72,3 +72,45 @@ def test_many_series_match_one_at_a_time(spark):
         assert together[key] == pytest.approx(v, abs=1e-12)
     seas = seasonal_decompose(_series(spark, b, "b"), ["k"]).where(F.col("t") < 52).agg(F.sum("seasonal")).first()[0]
     assert seas == pytest.approx(0.0, abs=1e-9)
+
+
+def _feed(spark, weeks, stock=5):
+    # made-up feed rows: one article, sales 1 + week index mod 7
+    from weekcast.sources.demand import DEMAND_SCHEMA
+
+    rows = [(1, w, "Duft", "Damenduft", 1.0, float(1 + i % 7), 1, stock, dt.datetime(2020, 1, 1))
+            for i, w in enumerate(weeks)]
+    return spark.createDataFrame(rows, DEMAND_SCHEMA)
+
+
+def test_curve_fails_with_no_rows_on_gap_short_or_zero_stock(spark):
+    start = dt.date(2019, 1, 7)
+    full = [start + dt.timedelta(days=7 * i) for i in range(110)]
+    assert total.compute_total_seasonality(_feed(spark, full), as_of="2024-12-18").count() == 110 + 104
+    gap = full[:50] + full[51:]
+    assert total.compute_total_seasonality(_feed(spark, gap), as_of="2024-12-18").count() == 0
+    assert total.compute_total_seasonality(_feed(spark, full[:103]), as_of="2024-12-18").count() == 0
+    assert total.compute_total_seasonality(_feed(spark, full[:104]), as_of="2024-12-18").count() == 208
+    assert total.compute_total_seasonality(_feed(spark, full, stock=0), as_of="2024-12-18").count() == 0
+    with pytest.raises(Exception):
+        total.compute_total_seasonality(_feed(spark, gap), as_of="2024-12-18", strict=True).collect()
+    # a Tuesday row is quarantined, not part of the series
+    tuesday = full + [full[10] + dt.timedelta(days=1)]
+    assert total.compute_total_seasonality(_feed(spark, tuesday), as_of="2024-12-18").count() == 110 + 104
+
+
+def test_smoothing_golden(spark):
+    from weekcast.operators.series import centered_moving_average, holiday_smoothing
+
+    weeks = [dt.date(2019, 11, 11) + dt.timedelta(days=7 * i) for i in range(12)]
+    seasonal = [0, 0, 5, 10, 20, 40, 10, 5, -10, -5, 0, 0]
+    df = spark.createDataFrame([(w, float(s)) for w, s in zip(weeks, seasonal)], "begin_of_week date, seasonal double")
+    ma = centered_moving_average(df, [], "seasonal", 5)
+    default = [r.smooth_seasonality for r in holiday_smoothing(ma).orderBy("begin_of_week").collect()]
+    january = [r.smooth_seasonality for r in holiday_smoothing(ma, raw_january_days=21).orderBy("begin_of_week")
+               .collect()]
+    assert default == pytest.approx([0, 0, 7, 10, 20, 40, 10, 5, 0, -2, 0, 0])
+    assert january == pytest.approx([0, 0, 7, 10, 20, 40, 10, 5, -10, -5, 0, 0])
+    even = spark.createDataFrame([(weeks[i], float(2 ** i)) for i in range(7)], "begin_of_week date, seasonal double")
+    got = [r.ma for r in centered_moving_average(even, [], "seasonal", 4).orderBy("begin_of_week").collect()]
+    assert got == [None, None, 3.75, 7.5, 15.0, 30.0, None]

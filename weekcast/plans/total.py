@@ -65,19 +65,26 @@ def total_weekly_series(
     return weekly.withColumn("y", values[target])
 
 
-def valid_series(weekly: DataFrame, keys: Sequence[str] = (), period: int = PERIOD) -> DataFrame:
+def valid_series(weekly: DataFrame, keys: Sequence[str] = (), period: int = PERIOD, strict: bool = False) -> DataFrame:
     """Keep only series the decomposition accepts: consecutive weeks, two full cycles, finite ``y``.
 
     An undefined value (zero stock for a ratio, a log of a non-positive
     number) marks the whole series bad, so a failing series returns no rows.
+    With ``strict`` a bad series fails the job instead, naming what is wrong.
     """
     flagged = series_flags(weekly, keys, bad_week=F.col("y").isNull() | F.isnan("y"), min_weeks=2 * period)
+    if strict:
+        message = F.format_string("series is not decomposable: %d weeks, span %d weeks, %d undefined values",
+                                  "n_weeks", "span_weeks", "bad_weeks")
+        flagged = flagged.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(message).cast("boolean")))
     return flagged.where("valid").drop("n_weeks", "span_weeks", "bad_weeks", "valid")
 
 
-def decompose_total(weekly: DataFrame, keys: Sequence[str] = (), period: int = PERIOD) -> DataFrame:
+def decompose_total(weekly: DataFrame, keys: Sequence[str] = (), period: int = PERIOD,
+                    strict: bool = False) -> DataFrame:
     """Decomposition of each valid weekly series: y, trend, seasonal, resid per week."""
-    return seasonal_decompose(valid_series(weekly, keys, period), keys, "y", period=period)
+    return seasonal_decompose(valid_series(weekly, keys, period, strict), keys, "y", period=period)
 
 
 def smooth_seasonal_curve(
@@ -103,10 +110,15 @@ def compute_total_seasonality(
     window: int = WINDOW,
     raw_january_days: int = 0,
     keys: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
-    """The smoothed total seasonal curve: ``begin_of_week``, ``smooth_seasonality`` (plus ``keys``)."""
+    """The smoothed total seasonal curve: ``begin_of_week``, ``smooth_seasonality`` (plus ``keys``).
+
+    A series with a week gap, fewer than two cycles or a zero stock sum gives
+    no rows, or fails the job with ``strict``.
+    """
     weekly = total_weekly_series(demand, as_of, keys, target)
-    curve = smooth_seasonal_curve(decompose_total(weekly, keys, period), keys, period, horizon, window,
+    curve = smooth_seasonal_curve(decompose_total(weekly, keys, period, strict), keys, period, horizon, window,
                                   raw_january_days)
     return curve.select(*keys, "begin_of_week", "smooth_seasonality")
 
