@@ -145,3 +145,43 @@ def test_estimated_forecast_shape(spark, sf_small):
     out = FC.cluster_forecast_estimated(spark, sf_small)
     base = FC.cluster_forecast(spark, sf_small)
     assert out.count() == base.count()
+
+
+def _demand(spark, rows):
+    from weekcast.sources.demand import DEMAND_SCHEMA
+
+    return spark.createDataFrame(rows, DEMAND_SCHEMA)
+
+
+def test_cluster_series_edges_and_skips(spark):
+    # made-up feed: cluster A is regular apart from a 0/0 week, a missing Monday and a Tuesday row;
+    # cluster B has one week with sales but no stock, cluster C is too short
+    start = dt.date(2017, 1, 2)
+    t = dt.datetime(2020, 1, 1)
+    rows = []
+    for i in range(120):
+        w = start + dt.timedelta(days=7 * i)
+        if i == 30:
+            continue  # a missing Monday: filled with zero sales and stock
+        qty, stock = (0.0, 0) if i == 20 else (6.0, 3)
+        rows.append((1, w, "Duft", "Damenduft", qty, qty, 1, stock, t))
+        rows.append((2, w, "Haar", "Shampoo", 4.0, 4.0, 1, 0 if i == 50 else 2, t))
+        if i < 60:
+            rows.append((3, w, "Make-up", "Augen", 1.0, 1.0, 1, 1, t))
+    rows.append((1, start + dt.timedelta(days=7 * 40 + 1), "Duft", "Damenduft", 99.0, 99.0, 1, 1, t))
+    demand = _demand(spark, rows)
+    mapping = spark.createDataFrame([("Duft_Damenduft", "A"), ("Haar_Shampoo", "B"), ("Make-up_Augen", "C")],
+                                    "category_level string, cluster string")
+    flagged = FC.cluster_series(demand, mapping, since=dt.date(2016, 1, 1))
+    a = {r.begin_of_week: r for r in flagged.where("cluster = 'A'").collect()}
+    assert len(a) == 120
+    assert a[start + dt.timedelta(days=7 * 20)].y == 0.0
+    assert a[start + dt.timedelta(days=7 * 30)].y == 0.0
+    assert a[start].y == pytest.approx(np.log(3.0))
+    assert all(w.weekday() == 0 for w in a)
+    result, skipped = FC.compute_cluster_forecast(demand, mapping, since=dt.date(2016, 1, 1))
+    counts = {r.cluster: r["count"] for r in result.groupBy("cluster").count().collect()}
+    assert counts == {"A": 120 + 104}
+    reasons = {r.cluster: r.reason for r in skipped.collect()}
+    assert set(reasons) == {"B", "C"}
+    assert "no stock" in reasons["B"] and "only 60 weeks" in reasons["C"]
