@@ -111,6 +111,51 @@ def profile_distance(dist: DataFrame) -> DataFrame:
 MAX_POINTS = 1000
 
 
+# One Ward round over the state table (kind 'c': centroid values, 's': clusters).
+# Every cluster picks its cheapest partner (ties to the smaller name); mutual
+# pairs merge into the smaller name; centroids are size-weighted means.  The
+# state sides are broadcast: they hold at most MAX_POINTS^2 rows.
+WARD_ROUND_SQL = """
+WITH cent AS (
+  SELECT cid, c, v FROM {state} WHERE kind = 'c'
+), sizes AS (
+  SELECT cid, n, members FROM {state} WHERE kind = 's'
+), sq AS (
+  SELECT /*+ BROADCAST(b) */ a.cid AS a, b.cid AS b, sum((a.v - b.v) * (a.v - b.v)) AS sq
+  FROM cent a JOIN cent b ON a.c = b.c AND a.cid <> b.cid
+  GROUP BY a.cid, b.cid
+), cost AS (
+  SELECT /*+ BROADCAST(na, nb) */ sq.a, sq.b, sqrt(2.0D * na.n * nb.n / (na.n + nb.n)) * sqrt(sq.sq) AS cost
+  FROM sq JOIN sizes na ON na.cid = sq.a JOIN sizes nb ON nb.cid = sq.b
+), nn AS (
+  SELECT a, min(named_struct('cost', cost, 'b', b)) AS best FROM cost GROUP BY a
+), pairs AS (
+  SELECT a, best.b AS nn, best.cost AS cost FROM nn
+), mutual AS (
+  SELECT /*+ BROADCAST(y) */ x.a AS keep, x.nn AS gone, x.cost AS height
+  FROM pairs x JOIN pairs y ON x.a = y.nn AND x.nn = y.a
+  WHERE x.a < x.nn
+), new_sizes AS (
+  SELECT /*+ BROADCAST(m) */ coalesce(m.keep, s.cid) AS cid, sum(s.n) AS n,
+         array_sort(flatten(collect_list(s.members))) AS members
+  FROM sizes s LEFT JOIN mutual m ON s.cid = m.gone
+  GROUP BY 1
+), new_cent AS (
+  SELECT /*+ BROADCAST(s, m) */ coalesce(m.keep, c.cid) AS cid, c.c, sum(c.v * s.n) / sum(s.n) AS v
+  FROM cent c JOIN sizes s ON c.cid = s.cid LEFT JOIN mutual m ON c.cid = m.gone
+  GROUP BY 1, 2
+)
+SELECT 'c' AS kind, cid, c, v, CAST(NULL AS BIGINT) AS n, CAST(NULL AS ARRAY<STRING>) AS members,
+       CAST(NULL AS DOUBLE) AS height
+FROM new_cent
+UNION ALL
+SELECT 's', cid, NULL, NULL, n, members, NULL FROM new_sizes
+UNION ALL
+SELECT /*+ BROADCAST(m) */ 'm', s.cid, NULL, NULL, s.n, s.members, m.height
+FROM new_sizes s JOIN mutual m ON s.cid = m.keep
+"""
+
+
 class RoundStore:
     """Per-round state written as Parquet under the session's checkpoint folder.
 
@@ -176,44 +221,14 @@ def ward_linkage(spark: SparkSession, features: DataFrame, point: str = "categor
         F.lit(1).cast("long").alias("n"), F.array("cid").alias("members"), F.lit(None).cast("double").alias("height"))
     state = store.save(cent0.unionByName(sizes0), "state")
     merge_parts: list[DataFrame] = []
+    view = f"ward_state_{uuid.uuid4().hex}"
     remaining = state.where(F.col("kind") == "s").count()
     while remaining > 1:
-        cent = state.where(F.col("kind") == "c").select("cid", "c", "v")
-        sizes = state.where(F.col("kind") == "s").select("cid", "n", "members")
-        ca = cent.select(F.col("cid").alias("a"), "c", F.col("v").alias("va"))
-        cb = F.broadcast(cent.select(F.col("cid").alias("b"), "c", F.col("v").alias("vb")))
-        sq = ca.join(cb, "c").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
-            F.sum((F.col("va") - F.col("vb")) ** 2).alias("sq"))
-        na = F.broadcast(sizes.select(F.col("cid").alias("a"), F.col("n").alias("na")))
-        nb = F.broadcast(sizes.select(F.col("cid").alias("b"), F.col("n").alias("nb")))
-        cost = sq.join(na, "a").join(nb, "b").select(
-            "a", "b", (F.sqrt(2.0 * F.col("na") * F.col("nb") / (F.col("na") + F.col("nb"))) * F.sqrt("sq"))
-            .alias("cost"))
-        nn = cost.groupBy("a").agg(F.min(F.struct("cost", "b")).alias("best")).select(
-            "a", F.col("best.b").alias("nn"), F.col("best.cost").alias("cost"))
-        other = F.broadcast(nn.select(F.col("a").alias("nn"), F.col("nn").alias("a")))
-        mutual = nn.join(other, ["a", "nn"]).where(F.col("a") < F.col("nn")).select(
-            F.col("a").alias("keep"), F.col("nn").alias("gone"), F.col("cost").alias("height"))
-        remap = F.broadcast(mutual.select(F.col("gone").alias("cid"), F.col("keep").alias("new")))
-        new_sizes = sizes.join(remap, "cid", "left").withColumn("new", F.coalesce("new", "cid")).groupBy("new").agg(
-            F.sum("n").alias("n"), F.array_sort(F.flatten(F.collect_list("members"))).alias("members"))
-        merges = new_sizes.join(F.broadcast(mutual.select(F.col("keep").alias("new"), "height")), "new")
-        new_cent = (cent.join(F.broadcast(sizes.select("cid", "n")), "cid").join(remap, "cid", "left")
-                    .withColumn("new", F.coalesce("new", "cid"))
-                    .groupBy("new", "c").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v")))
-        state = store.save(
-            new_cent.select(F.lit("c").alias("kind"), F.col("new").alias("cid"), "c", "v",
-                            F.lit(None).cast("long").alias("n"), empty_members.alias("members"),
-                            F.lit(None).cast("double").alias("height"))
-            .unionByName(new_sizes.select(F.lit("s").alias("kind"), F.col("new").alias("cid"),
-                                          F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
-                                          "n", "members", F.lit(None).cast("double").alias("height")))
-            .unionByName(merges.select(F.lit("m").alias("kind"), F.col("new").alias("cid"),
-                                       F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
-                                       "n", "members", "height")),
-            "state")
+        state.createOrReplaceTempView(view)
+        state = store.save(spark.sql(WARD_ROUND_SQL.format(state=view)), "state")
         merge_parts.append(state)
         remaining = state.where(F.col("kind") == "s").count()
+    spark.catalog.dropTempView(view)
     if not merge_parts:
         store.close()
         return spark.createDataFrame([], "step int, height double, size bigint, members array<string>")

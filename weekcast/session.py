@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "weekcast",
-                  warehouse: str | None = None) -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+                  warehouse: str | None = None, max_partition_bytes: str = "128m") -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    ``max_partition_bytes`` sets the scan split size: keep the default for
+    large files, lower it when a small table should still be read by several
+    tasks (splits follow Parquet row groups).
+    """
     builder = SparkSession.builder
     if warehouse:
         builder = builder.config("spark.sql.warehouse.dir", warehouse)
@@ -17,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "weekc
         builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
