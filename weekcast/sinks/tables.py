@@ -87,3 +87,20 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, root: str | None =
     ready = _materialize(spark, df)
     ready.write.mode("overwrite").parquet(location)
     return spark.read.schema(ready.schema).parquet(location)
+
+
+def overwrite_jdbc_table(spark: SparkSession, df: DataFrame, url: str, table: str,
+                         properties: dict | None = None) -> None:
+    """Replace a warehouse table's rows over JDBC, keeping an existing definition.
+
+    The result is cast to the sink types and computed in full first; Spark then
+    truncates the table (``truncate``) instead of dropping it, or creates it
+    with the sink column types when it is missing.
+    """
+    ready = _materialize(spark, conform_sink_types(df))
+    types = ", ".join(f"{c.split(' ', 1)[0].strip('`')} {c.split(' ', 1)[1]}" for c in sink_ddl(ready).split(", "))
+    writer = (ready.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
+              .option("truncate", "true").option("createTableColumnTypes", types))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -7,6 +7,7 @@ from weekcast.sources.demand import (
     read_articles,
     read_cluster_map,
     read_demand,
+    read_demand_jdbc,
     split_quarantine,
     table_path,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "read_articles",
     "read_cluster_map",
     "read_demand",
+    "read_demand_jdbc",
     "split_quarantine",
     "table_path",
 ]

@@ -120,3 +120,24 @@ def split_quarantine(df: DataFrame, week_col: str = "begin_of_week") -> tuple[Da
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull())
     return clean, bad
+
+
+def read_demand_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                     as_of: str | dt.date = DEFAULT_AS_OF, partitions: int | None = None,
+                     lower_week: str | dt.date | None = None) -> DataFrame:
+    """The feed from a warehouse table or view over JDBC, completed weeks only.
+
+    The cut-off filter is pushed into the database query.  With ``partitions``
+    and ``lower_week`` the read is split on ``begin_of_week`` into parallel
+    range queries (one connection per task).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partitions and lower_week is not None:
+        reader = (reader.option("partitionColumn", "begin_of_week").option("lowerBound", str(lower_week))
+                  .option("upperBound", str(cutoff_monday(as_of))).option("numPartitions", int(partitions)))
+    df = reader.load()
+    df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DEMAND_SCHEMA.fields])
+    return completed_weeks(typed, as_of)
