@@ -185,3 +185,16 @@ def test_cluster_series_edges_and_skips(spark):
     reasons = {r.cluster: r.reason for r in skipped.collect()}
     assert set(reasons) == {"B", "C"}
     assert "no stock" in reasons["B"] and "only 60 weeks" in reasons["C"]
+
+
+def test_backtests(spark, sf_mid):
+    grid = {r.cluster: r for r in FC.holt_winters_backtest(spark, sf_mid).collect()}
+    est = {r.cluster: r for r in FC.holt_winters_estimated_backtest(spark, sf_mid).collect()}
+    weeks = {r.cluster: r["count"] for r in FC.cluster_gap_filled_weeks(spark, sf_mid).groupBy("cluster").count()
+             .collect()}
+    assert set(grid) == {c for c, n in weeks.items() if n - 52 >= 104}
+    assert set(est) == set(grid)
+    for c, r in grid.items():
+        assert r.n_train == weeks[c] - 52
+        assert r.rmse >= r.mae >= 0 and r.naive_mae >= 0
+        assert est[c].grid_mae == pytest.approx(r.mae)

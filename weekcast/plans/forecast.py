@@ -158,28 +158,38 @@ def cluster_forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
     return skipped
 
 
-def holt_winters_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold out each cluster's last 52 weeks, forecast them, score against the seasonal naive forecast."""
-    f = _cluster_flagged(spark, folder).where("valid")
-    ranked = f.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cluster"))).withColumn(
-        "_t", F.row_number().over(Window.partitionBy("cluster").orderBy("begin_of_week")) - 1)
-    holdout = ranked.where(F.col("_t") >= F.col("_n") - PERIOD)
-    train = ranked.where((F.col("_t") < F.col("_n") - PERIOD) & (F.col("_n") - PERIOD >= 2 * PERIOD))
-    models = fit_holt_winters(train, ["cluster"], "y", period=PERIOD)
-    fc = forecast_rows(models, ["cluster"], PERIOD, PERIOD, extra=["n_weeks", "alpha", "beta", "gamma"])
-    actual = holdout.select("cluster", "begin_of_week", F.col("y").alias("actual"))
-    lagged = ranked.select("cluster", F.date_add("begin_of_week", 7 * PERIOD).alias("begin_of_week"),
+def backtest(flagged: DataFrame, keys: Sequence[str], fit, period: int = PERIOD) -> DataFrame:
+    """Fit on all but the last ``period`` weeks, forecast them, and score against the seasonal naive forecast.
+
+    ``fit`` maps a long training table to model rows (grid or estimated start).
+    Series whose training part is shorter than two cycles give no row.
+    """
+    keys = list(keys)
+    ranked = flagged.where("valid").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).withColumn(
+        "_t", F.row_number().over(Window.partitionBy(*keys).orderBy("begin_of_week")) - 1)
+    holdout = ranked.where(F.col("_t") >= F.col("_n") - period)
+    train = ranked.where((F.col("_t") < F.col("_n") - period) & (F.col("_n") - period >= 2 * period))
+    models = fit(train)
+    fc = forecast_rows(models, keys, period, period, extra=["n_weeks", "alpha", "beta", "gamma"])
+    actual = holdout.select(*keys, "begin_of_week", F.col("y").alias("actual"))
+    lagged = ranked.select(*keys, F.date_add("begin_of_week", 7 * period).alias("begin_of_week"),
                            F.col("y").alias("naive"))
-    scored = fc.join(actual, ["cluster", "begin_of_week"]).join(lagged, ["cluster", "begin_of_week"])
-    err = scored.groupBy("cluster", "n_weeks", "alpha", "beta", "gamma").agg(
+    scored = fc.join(actual, [*keys, "begin_of_week"]).join(lagged, [*keys, "begin_of_week"])
+    err = scored.groupBy(*keys, "n_weeks", "alpha", "beta", "gamma").agg(
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.sqrt(F.avg((F.col("forecast") - F.col("actual")) ** 2)).alias("rmse"),
         F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
     )
-    return err.select("cluster", F.col("n_weeks").alias("n_train"), "alpha", "beta", "gamma", "mae", "rmse",
+    return err.select(*keys, F.col("n_weeks").alias("n_train"), "alpha", "beta", "gamma", "mae", "rmse",
                       "naive_mae")
 
 
+def holt_winters_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold out each cluster's last 52 weeks, forecast them, score against the seasonal naive forecast."""
+    return backtest(_cluster_flagged(spark, folder), ["cluster"],
+                    lambda train: fit_holt_winters(train, ["cluster"], "y", period=PERIOD))
+
+
 # ---- category and article series --------------------------------------------------------------
 
 
@@ -274,3 +284,15 @@ def cluster_forecast_estimated(spark: SparkSession, folder: str) -> DataFrame:
     """Output B with the estimated-start model: fitted history plus 104 forecast weeks per cluster."""
     table = forecast_table(_estimated_models(spark, folder), ["cluster"])
     return back_transform(table, "cluster", "cluster")
+
+
+def holt_winters_estimated_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hold-out test of the estimated-start fit, with the grid fit's errors beside it."""
+    from weekcast.operators.holt_winters import fit_holt_winters_estimated
+
+    flagged = _cluster_flagged(spark, folder)
+    est = backtest(flagged, ["cluster"],
+                   lambda train: fit_holt_winters_estimated(train, ["cluster"], "y", period=PERIOD))
+    grid = backtest(flagged, ["cluster"], lambda train: fit_holt_winters(train, ["cluster"], "y", period=PERIOD))
+    return est.join(grid.select("cluster", F.col("mae").alias("grid_mae"), F.col("rmse").alias("grid_rmse")),
+                    "cluster")
