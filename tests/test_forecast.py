@@ -198,3 +198,18 @@ def test_backtests(spark, sf_mid):
         assert r.n_train == weeks[c] - 52
         assert r.rmse >= r.mae >= 0 and r.naive_mae >= 0
         assert est[c].grid_mae == pytest.approx(r.mae)
+
+
+def test_short_series_give_no_model(spark):
+    models = fit_holt_winters(_long(spark, {"short": [1.0] * 103, "ok": [1.0, 2.0] * 52}), ["k"], period=52)
+    assert [r.k for r in models.collect()] == ["ok"]
+
+
+def test_demand_measures_operator(spark):
+    from weekcast.operators.weekly import demand_measures
+
+    df = spark.createDataFrame([(6.0, 3), (0.0, 0), (-2.0, 1)], "qty_capped double, num_instock_items bigint")
+    rows = demand_measures(df).collect()
+    assert rows[0].sales_norm == 2.0 and rows[0].log_sales_norm == pytest.approx(np.log(3.0))
+    assert rows[1].sales_norm is None and rows[1].log_sales == 0.0
+    assert rows[2].log_sales is None and rows[2].log_sales_norm is None

@@ -203,14 +203,15 @@ def fit_holt_winters(
 ) -> DataFrame:
     """Fit every series of a long table (keys, week, value); one result row per series.
 
-    Series must be regular weekly series of at least ``2 * period`` weeks.
+    Series must be regular weekly series; series shorter than ``2 * period``
+    weeks (too short for the start state) give no row.
     With ``params`` the given (alpha, beta, gamma) are used instead of the grid.
     Output: keys, alpha, beta, gamma, sse, n_weeks, first_week, last_week,
     level, slope, season (the last cycle, ``s[n - m + p]`` at index ``p``),
     fitted (one-step predictions in week order) and y.
     """
     keys = list(keys)
-    arrays = series_arrays(series, keys, value_col, week_col)
+    arrays = series_arrays(series, keys, value_col, week_col).where(F.col("n_weeks") >= 2 * period)
     schema = T.StructType([arrays.schema[k] for k in keys] + FIT_FIELDS)
     grid = parameter_grid(grid_steps)
     return arrays.mapInPandas(_fit_batches(keys, period, grid, params), schema)
@@ -389,6 +390,6 @@ def fit_holt_winters_estimated(series: DataFrame, keys: Sequence[str], value_col
     least-squares solves, independent of the other series.
     """
     keys = list(keys)
-    arrays = series_arrays(series, keys, value_col, week_col)
+    arrays = series_arrays(series, keys, value_col, week_col).where(F.col("n_weeks") >= 2 * period)
     schema = T.StructType([arrays.schema[k] for k in keys] + ESTIMATED_FIELDS)
     return arrays.mapInPandas(_estimated_batches(keys, period, parameter_grid(grid_steps)), schema)
