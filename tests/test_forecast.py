@@ -213,3 +213,15 @@ def test_demand_measures_operator(spark):
     assert rows[0].sales_norm == 2.0 and rows[0].log_sales_norm == pytest.approx(np.log(3.0))
     assert rows[1].sales_norm is None and rows[1].log_sales == 0.0
     assert rows[2].log_sales is None and rows[2].log_sales_norm is None
+
+
+def test_category_skips_complement_forecasts(spark, data_root):
+    import os
+
+    for sf in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, sf)
+        fc = {r.category_level for r in FC.category_holt_winters_forecast(spark, folder)
+              .select("category_level").distinct().collect()}
+        skips = {r.category_level: r.reason for r in FC.category_forecast_skips(spark, folder).collect()}
+        assert not fc & set(skips)
+        assert all(reason for reason in skips.values())

@@ -213,11 +213,32 @@ def category_decomposition(spark: SparkSession, folder: str) -> DataFrame:
         "category_level", "begin_of_week", "y", "trend", "seasonal", "resid")
 
 
-def category_holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Holt-Winters fitted history and 104-week forecast for every valid category on its own."""
+def _category_flagged(spark: SparkSession, folder: str) -> DataFrame:
     rows = category_monday_series(read_demand(spark, folder), since=FORECAST_HISTORY_FROM)
     ser = rows.withColumn("y", zero_aware_log_rate("qty_capped", "num_instock_items"))
-    flagged = series_flags(ser, ["category_level"], bad_week=F.col("y").isNull(), min_weeks=2 * PERIOD)
+    return series_flags(ser, ["category_level"], bad_week=F.col("y").isNull(), min_weeks=2 * PERIOD)
+
+
+def category_forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories valid over their whole history that still cannot be forecast from 2016 on, and why."""
+    flagged = _category_flagged(spark, folder)
+    per = flagged.groupBy("category_level").agg(
+        F.first("n_weeks").alias("n_weeks"), F.first("span_weeks").alias("span_weeks"),
+        F.first("bad_weeks").alias("bad_weeks"), F.first("valid").alias("valid"))
+    reason = F.concat_ws(
+        "; ",
+        F.when(F.col("n_weeks") < 2 * PERIOD, F.format_string("only %d weeks, need %d", "n_weeks", F.lit(2 * PERIOD))),
+        F.when(F.col("span_weeks") != F.col("n_weeks"),
+               F.format_string("%d missing Mondays", F.col("span_weeks") - F.col("n_weeks"))),
+        F.when(F.col("bad_weeks") > 0, F.format_string("%d weeks with an undefined log rate", "bad_weeks")),
+    )
+    return per.where(~F.col("valid")).select("category_level", "n_weeks", "span_weeks", "bad_weeks",
+                                             reason.alias("reason"))
+
+
+def category_holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Holt-Winters fitted history and 104-week forecast for every valid category on its own."""
+    flagged = _category_flagged(spark, folder)
     models = fit_valid(flagged, ["category_level"])
     table = forecast_table(models, ["category_level"])
     return table.select("category_level", "begin_of_week", "value", F.expm1("value").alias("seasonality"),
