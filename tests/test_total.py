@@ -25,8 +25,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_total_family_matches_sql(spark, sf_mid, name, job, sql):
-    assert_same(job(spark, sf_mid), sql, sf_mid)
+def test_total_family_matches_sql(spark, data_root, name, job, sql):
+    import os
+
+    for sf in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, sf)
+        assert_same(job(spark, folder), sql, folder)
 
 
 def test_total_curve_row_count(spark, sf_small):
