@@ -38,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The folder Spark checkpoints into.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-    it is read from the session and never replaced.  Only when no folder is
-    configured (a local test session) a fresh folder is made and set.
+    it is read from the session and never replaced, and a cluster session
+    without it is an error.  Only a local session without a configured folder
+    gets a fresh temporary one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; a machine-local folder would not "
+                               "survive the loss of an executor")
         configured = tempfile.mkdtemp(prefix="weekcast-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
