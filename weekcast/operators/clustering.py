@@ -171,10 +171,13 @@ class RoundStore:
         self.root = f"{base}/{name}-{uuid.uuid4().hex}"
         self._n = 0
 
-    def save(self, df: DataFrame, label: str) -> DataFrame:
+    def save(self, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         self._n += 1
         path = f"{self.root}/rounds/{self._n:05d}-{label}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def save_result(self, df: DataFrame, label: str) -> DataFrame:
@@ -219,13 +222,13 @@ def ward_linkage(spark: SparkSession, features: DataFrame, point: str = "categor
     sizes0 = features.select(F.col(point).alias("cid")).distinct().select(
         F.lit("s").alias("kind"), "cid", F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
         F.lit(1).cast("long").alias("n"), F.array("cid").alias("members"), F.lit(None).cast("double").alias("height"))
-    state = store.save(cent0.unionByName(sizes0), "state")
+    state = store.save(cent0.unionByName(sizes0), "state", "kind")
     merge_parts: list[DataFrame] = []
     view = f"ward_state_{uuid.uuid4().hex}"
     remaining = state.where(F.col("kind") == "s").count()
     while remaining > 1:
         state.createOrReplaceTempView(view)
-        state = store.save(spark.sql(WARD_ROUND_SQL.format(state=view)), "state")
+        state = store.save(spark.sql(WARD_ROUND_SQL.format(state=view)), "state", "kind")
         merge_parts.append(state)
         remaining = state.where(F.col("kind") == "s").count()
     spark.catalog.dropTempView(view)
