@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.llm.spans import replace_spans
 from weekcast.llm.text import byte_classes, lower_ascii, read_table, run_hashes, runs, slices, utf8
 
 WORD_BYTES = byte_classes("0123456789abcdefghijklmnopqrstuvwxyz")
@@ -171,13 +172,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, what: str = "doc
         return found.where(F.size("hits") == 0).select(*docs.columns)
     if what != "spans":
         raise ValueError("what is 'documents' or 'spans'")
-    text = F.col("text")
-    kept = F.aggregate(
-        "hits", F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda s, h: F.struct(F.concat(s.done, F.substring(text, (s.at + 1).cast("int"), (h.start - s.at).cast("int"))).alias("done"),
-                              h.end.alias("at")),
-        lambda s: F.concat(s.done, F.substring(text, (s.at + 1).cast("int"), F.length(text))))
-    return found.withColumn("text", F.when(F.size("hits") > 0, kept).otherwise(text)).select(*docs.columns)
+    text = F.when(F.size("hits") > 0, replace_spans(F.col("text"), F.col("hits"), "")).otherwise(F.col("text"))
+    return found.withColumn("text", text).select(*docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
