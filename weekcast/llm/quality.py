@@ -47,17 +47,17 @@ def token_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.searchsorted(rows, np.arange(len(column) + 1))
 
 
-def word_vectors(texts: list[np.ndarray], size: int, seed: int) -> np.ndarray:
+def word_vectors(tokens: np.ndarray, bounds: np.ndarray, size: int, seed: int) -> np.ndarray:
     """Random-indexing vectors of unit length for all table rows, from the tokens of the sample texts."""
     rng = np.random.default_rng(seed)
     index = np.zeros((ROWS, size), np.float32)
     places = rng.integers(0, size, (ROWS, 6))
     np.put_along_axis(index, places, rng.choice(np.float32([-1, 1]), (ROWS, 6)), 1)
-    tokens = np.concatenate([np.concatenate([t, np.full(REACH, -1)]) for t in texts])
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     vectors = index.copy()
     for step in range(1, REACH + 1):
-        a, b = tokens[:-step], tokens[step:]
-        pairs, count = np.unique((a * ROWS + b)[(a >= 0) & (b >= 0)], return_counts=True)
+        joint = tokens[:-step].astype(np.int64) * ROWS + tokens[step:]
+        pairs, count = np.unique(joint[text[:-step] == text[step:]], return_counts=True)
         for one, other in ((pairs // ROWS, pairs % ROWS), (pairs % ROWS, pairs // ROWS)):
             order = np.argsort(one, kind="stable")
             first = np.flatnonzero(np.diff(one[order], prepend=-1))
@@ -144,7 +144,7 @@ class QualityModel:
         return np.concatenate([self.network.scores(pooled(self.table, *token_rows(part))) for part in slices(column)] or [np.zeros(0)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_chars: int = 100_000, size: int = 96,
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_chars: int = 20_000, size: int = 64,
         hidden: int = 24, seed: int = 7) -> QualityModel:
     """Learn the classifier from labelled documents.
 
@@ -161,17 +161,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_chars: i
         found, bounds = token_rows(column)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where(
-        F.coalesce(F.length("text"), F.lit(0)) <= max_chars).select("doc_id", "quality", tokens("text").alias("tokens")).toPandas()
-    if rows.empty:
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where(
+        F.coalesce(F.length("text"), F.lit(0)) <= max_chars).select("doc_id", "quality", tokens("text").alias("tokens"))
+    rows = sample.toArrow().combine_chunks().sort_by("doc_id")
+    if not len(rows):
         return QualityModel(np.zeros((ROWS, 1), np.float32), Network(np.zeros((1, 1)), np.zeros(1), np.zeros(1), 0.0))
-    rows = rows.sort_values("doc_id")
-    texts = [np.asarray(t, np.int64) for t in rows.tokens]
-    vectors = word_vectors(texts, size, seed)
-    bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-    x = pooled(vectors, np.concatenate(texts), bounds)
+    texts, good = rows["tokens"].combine_chunks(), rows["quality"].to_numpy()
+    found, bounds = texts.flatten().to_numpy(), np.concatenate(([0], np.cumsum(texts.value_lengths().to_numpy())))
+    vectors = word_vectors(found, bounds, size, seed)
+    x = pooled(vectors, found, bounds)
     spread = x.std(0) + 1e-3
-    network = train(x / spread, rows.quality.to_numpy(float), hidden, seed)
+    network = train(x / spread, good.astype(float), hidden, seed)
     return QualityModel((vectors / spread @ network.w1).astype(np.float32), network)
 
 
