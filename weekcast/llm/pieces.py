@@ -30,8 +30,8 @@ from weekcast.llm.text import read_table, slices
 
 SPACE = "▁"
 INFINITE = float("inf")
-#: Encoded words remembered by one Python worker.
-REMEMBERED = 1 << 19
+#: Encoded words, and pairs of pieces, that one Python worker remembers before it starts anew.
+REMEMBERED = 1 << 18
 
 
 class Transducer:
@@ -67,7 +67,8 @@ class Transducer:
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if alone else "(?s).+")
         #: By piece, whether others may follow it: if merging their joint text gives the two.
         self.neighbours: dict[str, dict[str, bool]] = defaultdict(dict)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.pairs = 0
 
     def _merged(self, text: str) -> list[str]:
         """The segmentation that merging the best-scored neighbours, the first of equals, ends with."""
@@ -110,6 +111,7 @@ class Transducer:
                     if follows is None or (fits := follows.get(piece)):
                         break
                     if fits is None:
+                        self.pairs += 1
                         fits = follows[piece] = self._merged(out[-1] + piece) == [out[-1], piece]
                         if fits:
                             break
@@ -140,10 +142,13 @@ class Transducer:
         known, out = self.known, []
         if len(known) > REMEMBERED:
             known.clear()
+        if self.pairs > REMEMBERED:
+            self.neighbours.clear()
+            self.pairs = 0
         for word in self.words.findall(self.prefix + text.replace(" ", SPACE)):
             ids = known.get(word)
             if ids is None:
-                ids = self._ids(word)
+                ids = tuple(self._ids(word))
                 if len(word) < 64:
                     known[word] = ids
             out += ids
@@ -168,16 +173,27 @@ def load_model(path: str) -> bytes:
 
 
 def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with the piece ids of ``text`` as ``piece_ids``, in place of any such column; null and empty texts have none."""
+    """``docs`` with the piece ids of ``text`` and whether they decode to the very same text.
+
+    The columns ``piece_ids`` and ``lossless`` replace any such columns.  Null and
+    empty texts have no ids and are lossless.  Each task decodes what it encoded,
+    so a text that a model can't write shows before it is trained on.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kind = pa.struct([("piece_ids", pa.list_(pa.int32())), ("lossless", pa.bool_())])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<piece_ids:array<int>,lossless:boolean>")
     def encode(column: pa.Array) -> pa.Array:
-        coder = _compiled(shared.value)
-        parts = [pa.array([coder.encode(x or "") for x in part.to_pylist()], pa.list_(pa.int32())) for part in slices(column)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        coder, parts = _compiled(shared.value), []
+        for part in slices(column):
+            texts = [text or "" for text in part.to_pylist()]
+            ids = [coder.encode(text) for text in texts]
+            same = [coder.decode(found) == text for found, text in zip(ids, texts)]
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, kind[0].type), pa.array(same, pa.bool_())], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return docs.withColumn("piece_ids", encode.asNondeterministic()(F.col("text")))
+    docs = docs.drop("piece_ids", "lossless", "_coded")
+    return docs.withColumn("_coded", encode.asNondeterministic()(F.col("text"))).select(*docs.columns, "_coded.*")
 
 
 def with_decoded(docs: DataFrame, model: bytes) -> DataFrame:
@@ -199,7 +215,5 @@ def default_model() -> bytes:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to the very same text."""
-    model = default_model()
-    coded = with_decoded(with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    coded = with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), default_model())
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
