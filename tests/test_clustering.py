@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from weekcast.operators import clustering as CL
@@ -114,3 +115,13 @@ def test_cuts_nest(spark, sf_small):
         for c in fine.unique():
             members = fine[fine == c].index
             assert coarse.loc[members].nunique() == 1
+
+
+def test_ties_merge_one_by_one_in_name_order(spark):
+    names = [f"c{k}" for k in range(1, 8)]
+    rows = [(a, b, float(a != b)) for a in names for b in names]
+    tree = CL.ward_linkage(spark, spark.createDataFrame(rows, "category_a string, category_b string, d double")).orderBy("step")
+    assert [r.members for r in tree.collect()] == [names[:k] for k in range(2, 8)]
+    points = spark.createDataFrame([(n,) for n in names], "category_level string")
+    cuts = CL.cut_tree(tree, points, list(range(1, 8)))
+    assert {r.k: r.n for r in cuts.groupBy("k").agg(F.countDistinct("cluster").alias("n")).collect()} == {k: k for k in range(1, 8)}

@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 from weekcast.operators.holt_winters import fit_holt_winters, forecast_rows, parameter_grid
 from weekcast.plans import forecast as FC
 from weekcast.plans import forecast_oracle as O
+from weekcast.sources.demand import SNAPSHOT_DATE
 
 CASES = [
     ("cluster_gap_filled_weeks", FC.cluster_gap_filled_weeks, O.CLUSTER_GAP_FILLED_WEEKS_SQL),
@@ -172,14 +173,14 @@ def test_cluster_series_edges_and_skips(spark):
     demand = _demand(spark, rows)
     mapping = spark.createDataFrame([("Duft_Damenduft", "A"), ("Haar_Shampoo", "B"), ("Make-up_Augen", "C")],
                                     "category_level string, cluster string")
-    flagged = FC.cluster_series(demand, mapping, since=dt.date(2016, 1, 1))
+    flagged = FC.cluster_series(demand, mapping, since=dt.date(2016, 1, 1), as_of=SNAPSHOT_DATE)
     a = {r.begin_of_week: r for r in flagged.where("cluster = 'A'").collect()}
     assert len(a) == 120
     assert a[start + dt.timedelta(days=7 * 20)].y == 0.0
     assert a[start + dt.timedelta(days=7 * 30)].y == 0.0
     assert a[start].y == pytest.approx(np.log(3.0))
     assert all(w.weekday() == 0 for w in a)
-    result, skipped = FC.compute_cluster_forecast(demand, mapping, since=dt.date(2016, 1, 1))
+    result, skipped = FC.compute_cluster_forecast(demand, mapping, since=dt.date(2016, 1, 1), as_of=SNAPSHOT_DATE)
     counts = {r.cluster: r["count"] for r in result.groupBy("cluster").count().collect()}
     assert counts == {"A": 120 + 104}
     reasons = {r.cluster: r.reason for r in skipped.collect()}

@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 from weekcast.plans import refresh as R
 from weekcast.plans import refresh_oracle as O
 from weekcast.sinks.tables import conform_sink_types, overwrite_table
+from weekcast.sources.demand import read_cluster_map, read_demand
 
 
 def test_sink_typed_total_matches_sql(spark, sf_mid):
@@ -60,3 +61,19 @@ def test_weekly_refresh_twice_gives_same_tables(spark, sf_small):
     tables = {r[0] for r in a}
     assert tables == {"seasonality_total", "seasonality_cluster"}
     assert sum(1 for r in a if r[0] == "seasonality_total") == 519 + 104
+
+
+def test_a_gap_keeps_the_published_curve(spark, sf_small, tmp_path):
+    demand, mapping, root = read_demand(spark, sf_small), read_cluster_map(spark, sf_small), str(tmp_path)
+    for table in ("seasonality_total", "seasonality_cluster"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    value = lambda df, table: {(r.cluster, r.begin_of_week): r.value for r in df.where(F.col("table") == table).collect()}
+    first = R.run_weekly_refresh(spark, demand, mapping, "2023-07-05", root).checkpoint()
+    missing = demand.where("begin_of_week <> date'2023-05-01'")
+    second = R.run_weekly_refresh(spark, missing, mapping, "2024-07-03", root)
+    assert value(second, "seasonality_total") == value(first, "seasonality_total") != {}
+    assert max(w for _, w in value(second, "seasonality_cluster")) == max(w for _, w in value(first, "seasonality_cluster")) + dt.timedelta(weeks=52)
+    failures = spark.read.parquet(f"{root}/refresh_failures").collect()
+    assert [r.table for r in failures] == ["seasonality_total"] and "consecutive" in failures[0].reason
+    for table in ("seasonality_total", "seasonality_cluster"):
+        spark.sql(f"DROP TABLE {table}")

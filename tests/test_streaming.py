@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from weekcast.plans import quality as Q
 from weekcast.plans import total as T
-from weekcast.sources.demand import read_demand
+from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, read_demand
 from weekcast.streaming import feed as S
 from weekcast.streaming import feed_oracle as O
 
@@ -85,7 +85,7 @@ def test_latest_versions_any_batches(spark, sf_small, load_files, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     feed = _feed_dir(tmp_path, load_files)
     S.latest_version_updates(S.read_feed_stream(spark, feed, max_files_per_trigger=1), sink, ckpt)
-    got = S.current_versions(spark, sink)
+    got = S.read_sink(spark, sink, DEMAND_SCHEMA)
     want = Q.latest_versions(read_demand(spark, sf_small))
     cols = list(want.columns)
     assert _sorted(got, cols) == _sorted(want, cols)
@@ -107,9 +107,17 @@ def test_quarantine_exactly_once_across_restart(spark, sf_small, load_files, tmp
 def test_total_curve_republished_to_batch_result(spark, sf_small, load_files, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     feed = _feed_dir(tmp_path, load_files)
-    S.total_curve(S.read_feed_stream(spark, feed, max_files_per_trigger=1), sink, ckpt)
+    S.total_curve(S.read_feed_stream(spark, feed, max_files_per_trigger=1), sink, ckpt, as_of=SNAPSHOT_DATE)
     got = {r.begin_of_week: r.smooth_seasonality for r in spark.read.parquet(sink).collect()}
     want = {r.begin_of_week: r.smooth_seasonality for r in T.total_seasonality(spark, sf_small).collect()}
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_a_folder_of_part_files_streams_like_one_file_and_resumes(spark, sf_small, tmp_path):
+    read_demand(spark, sf_small).repartition(3).write.parquet(str(tmp_path / "demand_weeks.parquet"))
+    (tmp_path / "demand_weeks_backup.parquet").mkdir()
+    one, parts = S.stream_demand_quarantine(spark, sf_small).count(), S.stream_demand_quarantine(spark, str(tmp_path)).count()
+    assert one == parts == read_demand(spark, sf_small).where(F.weekday("begin_of_week") == 0).count()
+    assert S.stream_demand_quarantine(spark, str(tmp_path)).count() == parts

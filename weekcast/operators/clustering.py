@@ -106,53 +106,45 @@ def profile_distance(dist: DataFrame) -> DataFrame:
         F.sqrt(F.sum((F.col("da") - F.col("db")) ** 2)).alias("e"))
 
 
-# Ward works on the category dimension.  The per-round state holds at most
-# MAX_POINTS^2 centroid values, which bounds every broadcast side below.
-MAX_POINTS = 1000
+# Costs that differ by less than this many decimal places tell are ties.
+COST_PLACES = 9
 
 
-# One Ward round over the state table (kind 'c': centroid values, 's': clusters).
-# Every cluster picks its cheapest partner (ties to the smaller name); mutual
-# pairs merge into the smaller name; centroids are size-weighted means.  The
-# state sides are broadcast: they hold at most MAX_POINTS^2 rows.
+# One Ward round over the state table (kind 'p': squared centroid distance of each
+# pair of clusters, 's': clusters).  Every cluster picks its cheapest pair, ties
+# to the smallest names; pairs that both members pick merge into the smaller
+# name.  The cheapest pair of all is always picked by both, so a round merges.
+# Distances of merged clusters follow from the old ones and the sizes: with w the
+# share of a part in its new cluster, the sum of w * w' * distance over the parts
+# of both, less the spread within each.
 WARD_ROUND_SQL = """
-WITH cent AS (
-  SELECT cid, c, v FROM {state} WHERE kind = 'c'
-), sizes AS (
-  SELECT cid, n, members FROM {state} WHERE kind = 's'
-), sq AS (
-  SELECT /*+ BROADCAST(b) */ a.cid AS a, b.cid AS b, sum((a.v - b.v) * (a.v - b.v)) AS sq
-  FROM cent a JOIN cent b ON a.c = b.c AND a.cid <> b.cid
-  GROUP BY a.cid, b.cid
+WITH sizes AS (
+  SELECT a AS cid, n, members FROM {state} WHERE kind = 's'
 ), cost AS (
-  SELECT /*+ BROADCAST(na, nb) */ sq.a, sq.b, sqrt(2.0D * na.n * nb.n / (na.n + nb.n)) * sqrt(sq.sq) AS cost
-  FROM sq JOIN sizes na ON na.cid = sq.a JOIN sizes nb ON nb.cid = sq.b
+  SELECT p.a, p.b, sqrt(2.0D * x.n * y.n / (x.n + y.n) * p.v) AS cost,
+         p.v * x.n * y.n / ((x.n + y.n) * (x.n + y.n)) AS spread
+  FROM {state} p JOIN sizes x ON p.a = x.cid JOIN sizes y ON p.b = y.cid WHERE p.kind = 'p'
 ), nn AS (
-  SELECT a, min(named_struct('cost', cost, 'b', b)) AS best FROM cost GROUP BY a
-), pairs AS (
-  SELECT a, best.b AS nn, best.cost AS cost FROM nn
+  SELECT cid, min(named_struct('rank', round(cost, {places}), 'a', a, 'b', b, 'cost', cost, 'spread', spread)) AS best
+  FROM (SELECT *, explode(array(a, b)) AS cid FROM cost) GROUP BY cid
 ), mutual AS (
-  SELECT /*+ BROADCAST(y) */ x.a AS keep, x.nn AS gone, x.cost AS height
-  FROM pairs x JOIN pairs y ON x.a = y.nn AND x.nn = y.a
-  WHERE x.a < x.nn
-), new_sizes AS (
-  SELECT /*+ BROADCAST(m) */ coalesce(m.keep, s.cid) AS cid, sum(s.n) AS n,
-         array_sort(flatten(collect_list(s.members))) AS members
-  FROM sizes s LEFT JOIN mutual m ON s.cid = m.gone
-  GROUP BY 1
-), new_cent AS (
-  SELECT /*+ BROADCAST(s, m) */ coalesce(m.keep, c.cid) AS cid, c.c, sum(c.v * s.n) / sum(s.n) AS v
-  FROM cent c JOIN sizes s ON c.cid = s.cid LEFT JOIN mutual m ON c.cid = m.gone
-  GROUP BY 1, 2
+  SELECT best.a AS keep, best.b AS gone, min(best.cost) AS height, min(best.spread) AS spread
+  FROM nn GROUP BY 1, 2 HAVING count(*) = 2
+), named AS (
+  SELECT s.cid, s.n, s.members, coalesce(m.keep, s.cid) AS name, m.height, coalesce(m.spread, 0.0D) AS spread
+  FROM sizes s LEFT JOIN (SELECT *, explode(array(keep, gone)) AS cid FROM mutual) m ON s.cid = m.cid
+), merged AS (
+  SELECT name, sum(n) AS n, array_sort(flatten(collect_list(members))) AS members, max(height) AS height,
+         max(spread) AS spread, explode(collect_list(named_struct('cid', cid, 'n', n))) AS part
+  FROM named GROUP BY name
 )
-SELECT 'c' AS kind, cid, c, v, CAST(NULL AS BIGINT) AS n, CAST(NULL AS ARRAY<STRING>) AS members,
-       CAST(NULL AS DOUBLE) AS height
-FROM new_cent
+SELECT 'p' AS kind, least(x.name, y.name) AS a, greatest(x.name, y.name) AS b,
+       greatest(sum(p.v * x.part.n / x.n * y.part.n / y.n) - max(x.spread + y.spread), 0.0D) AS v,
+       CAST(NULL AS BIGINT) AS n, CAST(NULL AS ARRAY<STRING>) AS members, CAST(NULL AS DOUBLE) AS height
+FROM {state} p JOIN merged x ON p.a = x.part.cid JOIN merged y ON p.b = y.part.cid
+WHERE p.kind = 'p' AND x.name <> y.name GROUP BY 2, 3
 UNION ALL
-SELECT 's', cid, NULL, NULL, n, members, NULL FROM new_sizes
-UNION ALL
-SELECT /*+ BROADCAST(m) */ 'm', s.cid, NULL, NULL, s.n, s.members, m.height
-FROM new_sizes s JOIN mutual m ON s.cid = m.keep
+SELECT 's', name, NULL, NULL, n, members, height FROM merged WHERE part.cid = name
 """
 
 
@@ -202,35 +194,32 @@ def ward_linkage(spark: SparkSession, features: DataFrame, point: str = "categor
                  value: str = "d") -> DataFrame:
     """Full Ward merge tree of the points (one feature vector per point, long form).
 
-    Returns one row per merge: ``step`` (1.. by ascending height, ties by the
-    sorted member list), ``height`` (the Ward cost
+    Returns one row per merge: ``step`` (1.. by ascending height, a merge
+    always after those it contains), ``height`` (the Ward cost
     ``sqrt(2 nA nB / (nA + nB)) * |centroid A - centroid B|``), ``size`` and the
-    sorted ``members``.  Ties between candidate neighbours go to the smaller
-    cluster name (a cluster is named by its smallest member).  The result is
+    sorted ``members``.  Ties merge the pair with the smallest names first (a
+    cluster is named by its smallest member), one after another.  The result is
     materialised in the checkpoint folder and returned as a scan of it.
     """
-    points = features.select(point).distinct().count()
-    if points > MAX_POINTS:
-        raise ValueError(f"{points} points exceed the Ward clustering bound of {MAX_POINTS}; cluster a coarser "
-                         "dimension (categories, not articles)")
     store = RoundStore(spark, "ward")
-    # one long state table per round: centroid rows (kind 'c'), cluster rows ('s'), merges of the round ('m')
-    empty_members = F.lit(None).cast("array<string>")
-    cent0 = features.select(F.lit("c").alias("kind"), F.col(point).alias("cid"), F.col(dim).alias("c"),
-                            F.col(value).cast("double").alias("v"), F.lit(None).cast("long").alias("n"),
-                            empty_members.alias("members"), F.lit(None).cast("double").alias("height"))
-    sizes0 = features.select(F.col(point).alias("cid")).distinct().select(
-        F.lit("s").alias("kind"), "cid", F.lit(None).cast("string").alias("c"), F.lit(None).cast("double").alias("v"),
-        F.lit(1).cast("long").alias("n"), F.array("cid").alias("members"), F.lit(None).cast("double").alias("height"))
-    state = store.save(cent0.unionByName(sizes0), "state", "kind")
+    rows = features.select(F.col(point).alias("a"), F.col(dim).alias("c"), F.col(value).cast("double").alias("v"))
+    pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.c") == F.col("y.c")) & (F.col("x.a") < F.col("y.a"))).groupBy(
+        F.col("x.a").alias("a"), F.col("y.a").alias("b")).agg(F.sum((F.col("x.v") - F.col("y.v")) ** 2).alias("v"))
+    none = {"n": "long", "members": "array<string>", "height": "double", "b": "string", "v": "double"}
+    blank = lambda *names: [F.lit(None).cast(none[c]).alias(c) for c in names]
+    sizes = rows.select("a").distinct().select(F.lit("s").alias("kind"), "a", *blank("b", "v"), F.lit(1).cast("long").alias("n"),
+                                               F.array("a").alias("members"), *blank("height"))
+    state = store.save(pairs.select(F.lit("p").alias("kind"), "*", *blank("n", "members", "height")).unionByName(sizes), "state", "kind")
     merge_parts: list[DataFrame] = []
     view = f"ward_state_{uuid.uuid4().hex}"
     remaining = state.where(F.col("kind") == "s").count()
     while remaining > 1:
         state.createOrReplaceTempView(view)
-        state = store.save(spark.sql(WARD_ROUND_SQL.format(state=view)), "state", "kind")
-        merge_parts.append(state)
-        remaining = state.where(F.col("kind") == "s").count()
+        state = store.save(spark.sql(WARD_ROUND_SQL.format(state=view, places=COST_PLACES)), "state", "kind")
+        merge_parts.append(state.withColumn("turn", F.lit(len(merge_parts))))
+        before, remaining = remaining, state.where(F.col("kind") == "s").count()
+        if remaining == before:
+            raise RuntimeError(f"no two of {remaining} clusters could be merged; a distance may be undefined")
     spark.catalog.dropTempView(view)
     if not merge_parts:
         store.close()
@@ -238,8 +227,8 @@ def ward_linkage(spark: SparkSession, features: DataFrame, point: str = "categor
     merges = merge_parts[0]
     for part in merge_parts[1:]:
         merges = merges.unionByName(part)
-    merges = merges.where(F.col("kind") == "m").select("height", F.col("n").alias("size"), "members")
-    order = Window.orderBy("height", "members")
+    merges = merges.where((F.col("kind") == "s") & F.col("height").isNotNull()).select("height", F.col("n").alias("size"), "members", "turn")
+    order = Window.orderBy(F.round("height", COST_PLACES), "turn", "members")
     tree = merges.select(F.row_number().over(order).cast("int").alias("step"), "height", "size", "members")
     return store.save_result(tree, "tree")
 

@@ -21,7 +21,7 @@ from weekcast.operators.weekly import (
     with_category,
 )
 from weekcast.sources.demand import (
-    DEFAULT_AS_OF,
+    SNAPSHOT_DATE,
     completed_weeks,
     read_articles,
     read_cluster_map,
@@ -47,7 +47,7 @@ def category_pairs(demand: DataFrame, rules: Rules = DEFAULT_RELABEL_RULES) -> D
     )
 
 
-def completed_category_weeks(demand: DataFrame, as_of=DEFAULT_AS_OF, since: dt.date | None = None,
+def completed_category_weeks(demand: DataFrame, as_of, since: dt.date | None = None,
                              rules: Rules = DEFAULT_RELABEL_RULES, measures=MEASURES) -> DataFrame:
     """Category-week sums and ``rows`` of completed weeks (any weekday), optionally from ``since``."""
     rows = completed_weeks(demand, as_of)
@@ -109,24 +109,24 @@ def category_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Sums of the four measures per category and week over completed weeks."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     return cw.select("category_level", "begin_of_week", *MEASURES)
 
 
 def advent_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories whose key contains ``Advent``."""
-    return match_categories(completed_category_weeks(read_demand(spark, folder)))
+    return match_categories(completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
 
 
 def static_cluster_map(spark: SparkSession, folder: str) -> DataFrame:
     """Observed categories mapped to their cluster by the ``cluster_map`` table."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     return static_mapping(cw, read_cluster_map(spark, folder))
 
 
 def unmapped_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Observed categories absent from ``cluster_map``, with rows, sales and first/last week."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     per_cat = cw.groupBy("category_level").agg(
         F.sum("rows").alias("rows"),
         F.sum("qty_capped").alias("qty_capped"),
@@ -138,7 +138,7 @@ def unmapped_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last week, distinct weeks, non-Monday weeks and missing Mondays per category."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     mon = is_monday("begin_of_week")
     out = cw.groupBy("category_level").agg(
         F.min("begin_of_week").alias("first_week"),
@@ -156,14 +156,14 @@ def category_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def observed_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct completed weeks with their number of categories and rows."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     out = cw.groupBy("begin_of_week").agg(F.count(F.lit(1)).alias("categories"), F.sum("rows").alias("rows"))
     return out.withColumn("is_monday", is_monday("begin_of_week"))
 
 
 def cluster_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly sales and sales per in-stock item of each static cluster since 2016."""
-    cw = completed_category_weeks(read_demand(spark, folder), since=FORECAST_HISTORY_FROM)
+    cw = completed_category_weeks(read_demand(spark, folder), since=FORECAST_HISTORY_FROM, as_of=SNAPSHOT_DATE)
     ct = _cluster_week_totals(cw, read_cluster_map(spark, folder), measures=("qty_capped", "num_instock_items"))
     norm = safe_ratio("qty_capped", "num_instock_items")
     return ct.select(
@@ -174,12 +174,12 @@ def cluster_week_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: what the decomposition and forecast need, reported instead of failing."""
-    return validation_report(completed_category_weeks(read_demand(spark, folder)))
+    return validation_report(completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
 
 
 def weekly_demand_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Total weekly sales, sales per in-stock item and their logs over all categories."""
-    rows = completed_weeks(read_demand(spark, folder))
+    rows = completed_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     wk = rows.groupBy("begin_of_week").agg(
         F.coalesce(F.sum("qty_capped"), F.lit(0.0)).alias("sales"),
         F.coalesce(F.sum("num_instock_items"), F.lit(0).cast("long")).alias("num_instock_items"),
@@ -191,7 +191,7 @@ def weekly_demand_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_log_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Finite ``ln(1 + S/N)`` per category and week since 2018 (0 where undefined)."""
-    cw = completed_category_weeks(read_demand(spark, folder), since=CLUSTERING_HISTORY_FROM)
+    cw = completed_category_weeks(read_demand(spark, folder), since=CLUSTERING_HISTORY_FROM, as_of=SNAPSHOT_DATE)
     return cw.select("category_level", "begin_of_week",
                      finite_log_rate("qty_capped", "num_instock_items").alias("log_rate"))
 
@@ -204,7 +204,7 @@ def restated_category_week_totals(spark: SparkSession, folder: str) -> DataFrame
     The aggregation after the join sums at the raw level grain, so relabelling
     runs on aggregated rows only.
     """
-    rows = completed_weeks(read_demand(spark, folder))
+    rows = completed_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     master = read_articles(spark, folder).select(
         "article_id", F.col("category_level_1").alias("m1"), F.col("category_level_2").alias("m2"),
         F.lit(True).alias("_known"),
@@ -242,17 +242,17 @@ def advent_grid(category_weeks: DataFrame, pattern: str = ADVENT_PATTERN) -> Dat
 
 def completed_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
     """The feed with its declared schema, rows of completed weeks only, every row as loaded."""
-    return completed_weeks(read_demand(spark, folder))
+    return completed_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
 
 
 def advent_week_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Advent categories with a row in every observed week, zero where they sold nothing."""
-    return advent_grid(completed_category_weeks(read_demand(spark, folder)))
+    return advent_grid(completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
 
 
 def densified_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Category-week totals with Advent categories densified to every observed week."""
-    cw = completed_category_weeks(read_demand(spark, folder))
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     advent = match_categories(cw)
     others = cw.join(advent, "category_level", "left_anti").select("category_level", "begin_of_week", *MEASURES)
     return others.unionByName(advent_grid(cw))

@@ -17,13 +17,14 @@ from weekcast.functions.measures import finite_log_rate
 from weekcast.operators import clustering as CL
 from weekcast.plans.categories import CLUSTERING_HISTORY_FROM, completed_category_weeks, static_mapping
 from weekcast.session import checkpoint_dir
-from weekcast.sources.demand import DEFAULT_AS_OF, read_cluster_map, read_demand
+from weekcast.sinks.tables import save_table
+from weekcast.sources.demand import SNAPSHOT_DATE, read_cluster_map, read_demand
 
 CLUSTERS = 8
 CUT_RANGE = list(range(2, 13))
 
 
-def log_rates(demand: DataFrame, as_of=DEFAULT_AS_OF, since: dt.date = CLUSTERING_HISTORY_FROM,
+def log_rates(demand: DataFrame, as_of, since: dt.date = CLUSTERING_HISTORY_FROM,
               rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
     """Finite ``ln(1 + S/N)`` per category and completed week since ``since`` (any weekday)."""
     cw = completed_category_weeks(demand, as_of, since, rules)
@@ -37,39 +38,39 @@ def kept_panel(panel: DataFrame) -> DataFrame:
     return CL.standardize(panel.join(flat, "category_level", "left_anti"))
 
 
-def materialized_rates(demand: DataFrame, **kw) -> DataFrame:
+def materialized_rates(demand: DataFrame, as_of, **kw) -> DataFrame:
     """The category-week log rates (categories x weeks rows), computed once and checkpointed.
 
     Every later step reads this small table instead of rescanning the feed.
     """
     checkpoint_dir(demand.sparkSession)
-    return log_rates(demand, **kw).checkpoint(eager=True)
+    return log_rates(demand, as_of, **kw).checkpoint(eager=True)
 
 
-def distances(demand: DataFrame, **kw) -> DataFrame:
+def distances(demand: DataFrame, as_of, **kw) -> DataFrame:
     """Correlation distance ``d`` of every ordered pair of kept categories."""
-    panel = CL.dense_panel(materialized_rates(demand, **kw))
+    panel = CL.dense_panel(materialized_rates(demand, as_of, **kw))
     return CL.correlation_distance(CL.correlation_pairs(kept_panel(panel)))
 
 
-def _checkpointed_distances(spark: SparkSession, demand: DataFrame, **kw) -> DataFrame:
+def _checkpointed_distances(spark: SparkSession, demand: DataFrame, as_of, **kw) -> DataFrame:
     checkpoint_dir(spark)
-    return distances(demand, **kw).checkpoint(eager=True)
+    return distances(demand, as_of, **kw).checkpoint(eager=True)
 
 
-def tree_and_points(spark: SparkSession, demand: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
+def tree_and_points(spark: SparkSession, demand: DataFrame, as_of, **kw) -> tuple[DataFrame, DataFrame]:
     """(Ward merge tree, kept categories) from one computation of the distances."""
-    d = _checkpointed_distances(spark, demand, **kw)
+    d = _checkpointed_distances(spark, demand, as_of, **kw)
     points = d.select(F.col("category_a").alias("category_level")).distinct()
     return CL.ward_linkage(spark, d), points
 
 
-def learn_clusters(spark: SparkSession, demand: DataFrame, k: int = CLUSTERS, **kw) -> DataFrame:
+def learn_clusters(spark: SparkSession, demand: DataFrame, as_of, k: int = CLUSTERS, **kw) -> DataFrame:
     """Category -> ``SEAS_CLUSTERi`` mapping from Ward clustering of correlation-distance profiles.
 
     With fewer than ``k`` kept categories every category is its own cluster.
     """
-    tree, points = tree_and_points(spark, demand, **kw)
+    tree, points = tree_and_points(spark, demand, as_of, **kw)
     total = points.count()
     cut = CL.cut_tree(tree, points, [min(k, total)])
     return cut.select("category_level", "cluster")
@@ -80,57 +81,57 @@ def learn_clusters(spark: SparkSession, demand: DataFrame, k: int = CLUSTERS, **
 
 def category_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Week x category panel of finite log rates since 2018, zero where a category has no row."""
-    return CL.dense_panel(log_rates(read_demand(spark, folder))).select("begin_of_week", "category_level", "value")
+    return CL.dense_panel(log_rates(read_demand(spark, folder), as_of=SNAPSHOT_DATE)).select("begin_of_week", "category_level", "value")
 
 
 def standardized_category_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Panel standardised per category to mean 0 and unit population deviation."""
-    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder)))
+    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder), SNAPSHOT_DATE))
     return CL.standardize(panel).select("begin_of_week", "category_level", "z")
 
 
 def flat_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories whose clustering series is constant since 2018."""
-    return CL.flat_series(CL.dense_panel(materialized_rates(read_demand(spark, folder))))
+    return CL.flat_series(CL.dense_panel(materialized_rates(read_demand(spark, folder), SNAPSHOT_DATE)))
 
 
 def category_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of non-constant categories."""
-    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder)))
+    panel = CL.dense_panel(materialized_rates(read_demand(spark, folder), SNAPSHOT_DATE))
     return CL.correlation_pairs(kept_panel(panel))
 
 
 def correlation_distance(spark: SparkSession, folder: str) -> DataFrame:
     """``sqrt(2 (1 - r))`` for every ordered pair of kept categories."""
-    return distances(read_demand(spark, folder))
+    return distances(read_demand(spark, folder), SNAPSHOT_DATE)
 
 
 def profile_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Euclidean distance between categories' correlation-distance profiles."""
-    return CL.profile_distance(distances(read_demand(spark, folder)))
+    return CL.profile_distance(distances(read_demand(spark, folder), SNAPSHOT_DATE))
 
 
 def ward_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Ward merge tree of the kept categories."""
-    return tree_and_points(spark, read_demand(spark, folder))[0]
+    return tree_and_points(spark, read_demand(spark, folder), SNAPSHOT_DATE)[0]
 
 
 def ward_clusters_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster labels of every kept category for k = 2..12."""
-    tree, points = tree_and_points(spark, read_demand(spark, folder))
+    tree, points = tree_and_points(spark, read_demand(spark, folder), SNAPSHOT_DATE)
     return CL.cut_tree(tree, points, CUT_RANGE)
 
 
 def learned_cluster_map(spark: SparkSession, folder: str) -> DataFrame:
     """Eight learned seasonality clusters of the kept categories."""
-    return learn_clusters(spark, read_demand(spark, folder))
+    return learn_clusters(spark, read_demand(spark, folder), SNAPSHOT_DATE)
 
 
 def cluster_map_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Learned versus static cluster per category, with the share of pairwise agreement."""
     demand = read_demand(spark, folder)
-    learned = learn_clusters(spark, demand).withColumnRenamed("cluster", "learned_cluster")
-    static = static_mapping(completed_category_weeks(demand), read_cluster_map(spark, folder)).withColumnRenamed(
+    learned = learn_clusters(spark, demand, SNAPSHOT_DATE).withColumnRenamed("cluster", "learned_cluster")
+    static = static_mapping(completed_category_weeks(demand, as_of=SNAPSHOT_DATE), read_cluster_map(spark, folder)).withColumnRenamed(
         "cluster", "static_cluster")
     both = learned.join(static, "category_level", "full")
     return CL.pair_agreement(both, "category_level", "learned_cluster", "static_cluster").select(
@@ -142,6 +143,7 @@ def cluster_forecast_learned(spark: SparkSession, folder: str) -> DataFrame:
     from weekcast.plans.forecast import compute_cluster_forecast
 
     demand = read_demand(spark, folder)
-    mapping = learn_clusters(spark, demand)
-    result, _skipped = compute_cluster_forecast(demand, mapping)
+    mapping = learn_clusters(spark, demand, SNAPSHOT_DATE)
+    result, skipped = compute_cluster_forecast(demand, mapping, SNAPSHOT_DATE)
+    save_table(spark, skipped, "cluster_forecast_learned_skipped")
     return result

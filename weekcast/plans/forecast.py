@@ -28,7 +28,8 @@ from weekcast.plans.categories import (
     completed_category_weeks,
     validation_report,
 )
-from weekcast.sources.demand import DEFAULT_AS_OF, completed_weeks, read_cluster_map, read_demand
+from weekcast.sinks.tables import save_table
+from weekcast.sources.demand import SNAPSHOT_DATE, completed_weeks, read_cluster_map, read_demand
 
 PERIOD = 52
 HORIZON = 104
@@ -64,7 +65,7 @@ def skipped_series(flagged: DataFrame, keys: Sequence[str], period: int = PERIOD
 def cluster_series(
     demand: DataFrame,
     mapping: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of,
     since: dt.date = FORECAST_HISTORY_FROM,
     rules: Rules = DEFAULT_RELABEL_RULES,
 ) -> DataFrame:
@@ -88,7 +89,7 @@ def back_transform(table: DataFrame, key: str, out_key: str) -> DataFrame:
     return table.select("begin_of_week", F.expm1("value").alias("seasonality"), F.col(key).alias(out_key))
 
 
-def compute_cluster_forecast(demand: DataFrame, mapping: DataFrame, as_of=DEFAULT_AS_OF,
+def compute_cluster_forecast(demand: DataFrame, mapping: DataFrame, as_of,
                              since: dt.date = FORECAST_HISTORY_FROM, rules: Rules = DEFAULT_RELABEL_RULES,
                              horizon: int = HORIZON, period: int = PERIOD, **fit) -> tuple[DataFrame, DataFrame]:
     """(Output B rows, skipped clusters) for a category -> cluster mapping."""
@@ -102,7 +103,7 @@ def compute_cluster_forecast(demand: DataFrame, mapping: DataFrame, as_of=DEFAUL
 
 
 def _cluster_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return cluster_series(read_demand(spark, folder), read_cluster_map(spark, folder))
+    return cluster_series(read_demand(spark, folder), read_cluster_map(spark, folder), as_of=SNAPSHOT_DATE)
 
 
 def cluster_gap_filled_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +148,18 @@ def holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Output B: fitted history plus two-year forecast per static cluster, back on the sales scale."""
-    result, _skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder))
+    """Output B: fitted history plus two-year forecast per static cluster, back on the sales scale.
+
+    Clusters that can't be forecast go to table ``cluster_forecast_skipped``, with the reason.
+    """
+    result, skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder), SNAPSHOT_DATE)
+    save_table(spark, skipped, "cluster_forecast_skipped")
     return result
 
 
 def cluster_forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters the forecast leaves out, and why."""
-    _result, skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder))
+    _result, skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder), as_of=SNAPSHOT_DATE)
     return skipped
 
 
@@ -193,7 +198,7 @@ def holt_winters_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # ---- category and article series --------------------------------------------------------------
 
 
-def category_monday_series(demand: DataFrame, as_of=DEFAULT_AS_OF, since: dt.date | None = None,
+def category_monday_series(demand: DataFrame, as_of, since: dt.date | None = None,
                            rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
     """Per valid category (whole completed history), its Monday weeks with S, N and ``y = S/N`` (0/0 as 0)."""
     cw = completed_category_weeks(demand, as_of, None, rules)
@@ -206,7 +211,7 @@ def category_monday_series(demand: DataFrame, as_of=DEFAULT_AS_OF, since: dt.dat
 
 def category_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Additive decomposition of every valid category's sales per in-stock item."""
-    rows = category_monday_series(read_demand(spark, folder))
+    rows = category_monday_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     s, n = F.col("qty_capped"), F.col("num_instock_items")
     ser = rows.withColumn("y", F.when((s == 0) & (n == 0), F.lit(0.0)).otherwise(F.try_divide(s, n.cast("double"))))
     return seasonal_decompose(ser, ["category_level"], "y", period=PERIOD).select(
@@ -214,7 +219,7 @@ def category_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _category_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    rows = category_monday_series(read_demand(spark, folder), since=FORECAST_HISTORY_FROM)
+    rows = category_monday_series(read_demand(spark, folder), since=FORECAST_HISTORY_FROM, as_of=SNAPSHOT_DATE)
     ser = rows.withColumn("y", zero_aware_log_rate("qty_capped", "num_instock_items"))
     return series_flags(ser, ["category_level"], bad_week=F.col("y").isNull(), min_weeks=2 * PERIOD)
 
@@ -245,7 +250,7 @@ def category_holt_winters_forecast(spark: SparkSession, folder: str) -> DataFram
                         "is_forecast")
 
 
-def article_weeks(demand: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def article_weeks(demand: DataFrame, as_of) -> DataFrame:
     """Gap-filled Monday series per article: sums of capped sales and stock, 0 in gaps.
 
     The weekly sum per (article, week) runs with map-side partial aggregation,
@@ -260,11 +265,11 @@ def article_weeks(demand: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def article_gap_filled_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Every Monday of each article's completed span with its sums, zero in gaps."""
-    return article_weeks(read_demand(spark, folder))
+    return article_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
 
 
 def _long_articles(spark: SparkSession, folder: str) -> DataFrame:
-    filled = article_weeks(read_demand(spark, folder))
+    filled = article_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     return series_flags(filled, ["article_id"], min_weeks=2 * PERIOD).where("valid")
 
 

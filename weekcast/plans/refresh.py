@@ -8,24 +8,27 @@
 3. The total seasonal curve replaces table ``seasonality_total``, the cluster
    forecast replaces ``seasonality_cluster``, and clusters the forecast skips
    go to ``seasonality_cluster_skipped``.  Each result is complete before its
-   table is replaced, so a failure keeps the previous rows and a rerun or a
-   restart leaves the same rows.
+   table is replaced, so a rerun or a restart leaves the same rows.  A result
+   that can't be computed keeps its table's previous rows and is reported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.weekly import pair_week_totals
+from weekcast.plans.clustering import learn_clusters
 from weekcast.plans.forecast import compute_cluster_forecast
-from weekcast.plans.total import compute_total_seasonality
+from weekcast.plans.total import compute_total_seasonality, series_fault, total_weekly_series
 from weekcast.session import checkpoint_dir
 from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table
 from weekcast.sources.demand import (
-    DEFAULT_AS_OF,
+    SNAPSHOT_DATE,
     completed_weeks,
     read_cluster_map,
     read_demand,
@@ -36,30 +39,55 @@ TOTAL_TABLE = "seasonality_total"
 CLUSTER_TABLE = "seasonality_cluster"
 SKIPPED_TABLE = "seasonality_cluster_skipped"
 QUARANTINE_TABLE = "demand_quarantine"
+FAILURES_TABLE = "refresh_failures"
 
 
-def shared_weekly_input(spark: SparkSession, demand: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def shared_weekly_input(spark: SparkSession, demand: DataFrame, as_of) -> DataFrame:
     """Completed-week sums at the raw level grain, materialised once for both outputs."""
     checkpoint_dir(spark)
     agg = pair_week_totals(completed_weeks(demand, as_of), measures=("qty_capped", "num_instock_items"))
     return agg.checkpoint(eager=True)
 
 
-def run_weekly_refresh(spark: SparkSession, demand: DataFrame, cluster_map: DataFrame,
-                       as_of: str | dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Replace both output tables and return them read back as (table, cluster, begin_of_week, value)."""
+def run_weekly_refresh(spark: SparkSession, demand: DataFrame, cluster_map: DataFrame | None,
+                       as_of: str | dt.date, root: str | None = None) -> DataFrame:
+    """Replace both output tables and return them read back as (table, cluster, begin_of_week, value).
+
+    Without a ``cluster_map`` the clusters are learned from the sales.  A result
+    that can't be computed leaves its table as it was, doesn't keep the other
+    from being replaced, and is reported with its reason in ``refresh_failures``
+    and the log.
+    """
     _clean, bad = split_quarantine(demand)
     save_table(spark, bad, QUARANTINE_TABLE, root)
     weekly = shared_weekly_input(spark, demand, as_of)
-    total = compute_total_seasonality(weekly, as_of)
-    cluster, skipped = compute_cluster_forecast(weekly, cluster_map, as_of)
+    failures = {}
+    if fault := series_fault(total_weekly_series(weekly, as_of)):
+        failures[TOTAL_TABLE] = fault
+    else:
+        overwrite_table(spark, compute_total_seasonality(weekly, as_of), TOTAL_TABLE, root)
+    mapping = learn_clusters(spark, weekly, as_of) if cluster_map is None else cluster_map
+    forecast, skipped = compute_cluster_forecast(weekly, mapping, as_of)
     save_table(spark, skipped, SKIPPED_TABLE, root)
-    t = overwrite_table(spark, total, TOTAL_TABLE, root)
-    c = overwrite_table(spark, cluster.select("begin_of_week", "seasonality", "cluster"), CLUSTER_TABLE, root)
-    return t.select(F.lit(TOTAL_TABLE).alias("table"), F.lit(None).cast("string").alias("cluster"),
-                    "begin_of_week", F.col("smooth_seasonality").alias("value")).unionByName(
-        c.select(F.lit(CLUSTER_TABLE).alias("table"), F.col("cluster").cast("string"), "begin_of_week",
-                 F.col("seasonality").alias("value")))
+    forecast = forecast.select("begin_of_week", "seasonality", "cluster").checkpoint()
+    if forecast.isEmpty():
+        failures[CLUSTER_TABLE] = f"every cluster was skipped, see {SKIPPED_TABLE}"
+    else:
+        overwrite_table(spark, forecast, CLUSTER_TABLE, root)
+    save_table(spark, spark.createDataFrame(list(failures.items()), "table string, reason string"), FAILURES_TABLE, root)
+    for table, reason in failures.items():
+        logging.getLogger(__name__).error("%s keeps its previous rows: %s", table, reason)
+    return published_tables(spark)
+
+
+def published_tables(spark: SparkSession) -> DataFrame:
+    """Both output tables in one, as (table, cluster, begin_of_week, value); a table not yet made has no rows."""
+    parts = [spark.createDataFrame([], "table string, cluster string, begin_of_week date, value decimal(36,15)")]
+    for name, cluster, value in ((TOTAL_TABLE, F.lit(None), "smooth_seasonality"), (CLUSTER_TABLE, F.col("cluster"), "seasonality")):
+        if spark.catalog.tableExists(name):
+            parts.append(spark.table(name).select(F.lit(name).alias("table"), cluster.cast("string").alias("cluster"),
+                                                  "begin_of_week", F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---- jobs over a folder of tables -------------------------------------------------------------
@@ -67,17 +95,17 @@ def run_weekly_refresh(spark: SparkSession, demand: DataFrame, cluster_map: Data
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the weekly job and return both replaced tables."""
-    return run_weekly_refresh(spark, read_demand(spark, folder), read_cluster_map(spark, folder))
+    return run_weekly_refresh(spark, read_demand(spark, folder), read_cluster_map(spark, folder), SNAPSHOT_DATE)
 
 
 def sink_typed_total(spark: SparkSession, folder: str) -> DataFrame:
     """The total seasonal curve cast to the warehouse sink types."""
-    return conform_sink_types(compute_total_seasonality(read_demand(spark, folder)))
+    return conform_sink_types(compute_total_seasonality(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
 
 
 def overwrite_forecast_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cluster forecast twice into table ``seasonality_cluster``; the table holds one copy."""
     for _ in range(2):
-        result, _skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder))
+        result, _skipped = compute_cluster_forecast(read_demand(spark, folder), read_cluster_map(spark, folder), as_of=SNAPSHOT_DATE)
         table = overwrite_table(spark, result.select("begin_of_week", "seasonality", "cluster"), CLUSTER_TABLE)
     return table.select("begin_of_week", "seasonality", F.col("cluster").cast("string"))

@@ -28,7 +28,8 @@ from weekcast.operators.series import (
     series_flags,
 )
 from weekcast.operators.weekly import sum_or_zero
-from weekcast.sources.demand import DEFAULT_AS_OF, completed_weeks, read_demand
+from weekcast.sinks.tables import save_table
+from weekcast.sources.demand import SNAPSHOT_DATE, completed_weeks, read_demand, split_quarantine
 
 PERIOD = 52
 HORIZON = 104
@@ -39,7 +40,7 @@ TARGETS = ("sales_norm", "sales", "log_sales", "log_sales_norm", "num_instock_it
 
 def total_weekly_series(
     demand: DataFrame,
-    as_of: str | dt.date = DEFAULT_AS_OF,
+    as_of: str | dt.date,
     keys: Sequence[str] = (),
     target: str = "sales_norm",
 ) -> DataFrame:
@@ -65,6 +66,16 @@ def total_weekly_series(
     return weekly.withColumn("y", values[target])
 
 
+def series_fault(weekly: DataFrame, period: int = PERIOD) -> str | None:
+    """Why the one weekly series can't be decomposed; None if it can."""
+    found = series_flags(weekly, [], bad_week=F.col("y").isNull() | F.isnan("y"), min_weeks=2 * period).select(
+        "n_weeks", "span_weeks", "bad_weeks", "valid").first()
+    if found is None:
+        return "no completed weeks"
+    return None if found.valid else (
+        f"{found.n_weeks} weeks in a span of {found.span_weeks}, {found.bad_weeks} without a value; {2 * period} consecutive weeks are needed")
+
+
 def valid_series(weekly: DataFrame, keys: Sequence[str] = (), period: int = PERIOD, strict: bool = False) -> DataFrame:
     """Keep only series the decomposition accepts: consecutive weeks, two full cycles, finite ``y``.
 
@@ -103,7 +114,7 @@ def smooth_seasonal_curve(
 
 def compute_total_seasonality(
     demand: DataFrame,
-    as_of: str | dt.date = DEFAULT_AS_OF,
+    as_of: str | dt.date,
     target: str = "sales_norm",
     period: int = PERIOD,
     horizon: int = HORIZON,
@@ -127,48 +138,52 @@ def compute_total_seasonality(
 
 
 def total_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    """Total seasonal curve of sales per in-stock item, history plus 104 weeks."""
-    return compute_total_seasonality(read_demand(spark, folder))
+    """Total seasonal curve of sales per in-stock item, history plus 104 weeks.
+
+    Rows whose week is null or not a Monday go to table ``total_seasonality_quarantine``.
+    """
+    save_table(spark, split_quarantine(read_demand(spark, folder))[1], "total_seasonality_quarantine")
+    return compute_total_seasonality(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
 
 
 def total_seasonality_log_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total seasonal curve of ``ln(1 + total sales)``; stock plays no part."""
-    return compute_total_seasonality(read_demand(spark, folder), target="log_sales")
+    return compute_total_seasonality(read_demand(spark, folder), target="log_sales", as_of=SNAPSHOT_DATE)
 
 
 def holiday_smoothing_january(spark: SparkSession, folder: str) -> DataFrame:
     """Total seasonal curve with 1-21 January also kept raw, besides December."""
-    return compute_total_seasonality(read_demand(spark, folder), raw_january_days=21)
+    return compute_total_seasonality(read_demand(spark, folder), raw_january_days=21, as_of=SNAPSHOT_DATE)
 
 
 def total_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, seasonal and residual of total weekly sales per in-stock item."""
-    weekly = total_weekly_series(read_demand(spark, folder))
+    weekly = total_weekly_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
     return decompose_total(weekly).select("begin_of_week", "y", "trend", "seasonal", "resid")
 
 
 def total_last_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The last 52 weeks of the total seasonal component with their phase."""
-    dec = decompose_total(total_weekly_series(read_demand(spark, folder)))
+    dec = decompose_total(total_weekly_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
     return last_cycle(dec, [], PERIOD).select("begin_of_week", "phase", "seasonal")
 
 
 def total_seasonal_extension(spark: SparkSession, folder: str) -> DataFrame:
     """History plus 104 future weeks of the total seasonal component."""
-    dec = decompose_total(total_weekly_series(read_demand(spark, folder)))
+    dec = decompose_total(total_weekly_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
     return extend_seasonal(dec, [], PERIOD, HORIZON).select("begin_of_week", "seasonal", "is_future")
 
 
 def total_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Centred 5-week mean of the extended total seasonal component."""
-    dec = decompose_total(total_weekly_series(read_demand(spark, folder)))
+    dec = decompose_total(total_weekly_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
     ext = extend_seasonal(dec, [], PERIOD, HORIZON)
     return centered_moving_average(ext, [], "seasonal", WINDOW, out="ma5").select("begin_of_week", "seasonal", "ma5")
 
 
 def ordered_total_series(spark: SparkSession, folder: str) -> DataFrame:
     """The total seasonal curve with its 1-based position and a future flag."""
-    dec = decompose_total(total_weekly_series(read_demand(spark, folder)))
+    dec = decompose_total(total_weekly_series(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
     curve = smooth_seasonal_curve(dec)
     return curve.select(
         (F.col("t") + 1).cast("int").alias("position"), "begin_of_week", "smooth_seasonality", "is_future"

@@ -50,8 +50,8 @@ CLUSTER_MAP_SCHEMA = T.StructType(
     ]
 )
 
-# The cut-off date of the delivered feed snapshot; jobs take their own.
-DEFAULT_AS_OF = dt.date(2024, 12, 18)
+# The date of the delivered feed snapshot, for the jobs that run on it; library functions take the date of their run.
+SNAPSHOT_DATE = dt.date(2024, 12, 18)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -93,12 +93,12 @@ def read_cluster_map(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "cluster_map"), CLUSTER_MAP_SCHEMA, "cluster_map")
 
 
-def cutoff_monday(as_of: str | dt.date = DEFAULT_AS_OF) -> dt.date:
+def cutoff_monday(as_of: str | dt.date) -> dt.date:
     """First Monday not yet completed on ``as_of``."""
     return monday_before(as_of)
 
 
-def completed_weeks(df: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, week_col: str = "begin_of_week") -> DataFrame:
+def completed_weeks(df: DataFrame, as_of: str | dt.date, week_col: str = "begin_of_week") -> DataFrame:
     """Rows whose week starts before the Monday of ``as_of``.
 
     The open week and later weeks drop, and so do rows with a null week.  The
@@ -122,8 +122,8 @@ def split_quarantine(df: DataFrame, week_col: str = "begin_of_week") -> tuple[Da
     return clean, bad
 
 
-def read_demand_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-                     as_of: str | dt.date = DEFAULT_AS_OF, partitions: int | None = None,
+def read_demand_jdbc(spark: SparkSession, url: str, table: str, as_of: str | dt.date,
+                     properties: dict | None = None, partitions: int | None = None,
                      lower_week: str | dt.date | None = None) -> DataFrame:
     """The feed from a warehouse table or view over JDBC, completed weeks only.
 

@@ -13,20 +13,19 @@ executor) rewrites exactly what it wrote before:
 * ``quarantine``: every row goes to exactly one sink, the clean table or the
   quarantine with its reason; each batch writes into its own ``batch_id``
   partition with overwrite, so a replay writes no row twice.
-* ``latest_versions``: each batch's greatest version per (article, week) is
-  written to its own ``batch_id`` partition; the current table is the greatest
-  version per key over all partitions.  The reduction is associative and
-  idempotent, so the result does not depend on batch boundaries or replays.
+* ``latest_versions``: each batch is merged into a table of one current row per
+  (article, week), partitioned by week; only touched weeks are rewritten.  The
+  greatest version wins, so batch boundaries and replays don't matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules, category_key, relabel_category
 from weekcast.operators.weekly import MEASURES
@@ -34,16 +33,20 @@ from weekcast.plans.quality import latest_versions
 from weekcast.plans.total import compute_total_seasonality
 from weekcast.session import checkpoint_dir
 from weekcast.sinks.tables import table_location
-from weekcast.sources.demand import DEFAULT_AS_OF, DEMAND_SCHEMA, completed_weeks, quarantine_reason
+from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, completed_weeks, quarantine_reason, table_path
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "demand_weeks*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed's Parquet files in ``folder`` (new files are picked up as they land)."""
-    reader = spark.readStream.schema(DEMAND_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+CURVE_SCHEMA = StructType().add("begin_of_week", "date").add("smooth_seasonality", "double")
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet files of the feed table at ``path``, one file or a folder of part files.
+
+    New files are picked up as they land; the limit keeps the first batch of a large table small.
+    """
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a stream takes a plain path for a folder, a pattern for a file too
+    return (spark.readStream.schema(DEMAND_SCHEMA).option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .parquet(pattern))
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -73,7 +76,7 @@ def category_week_totals(stream: DataFrame, sink: str, checkpoint: str, rules: R
     return _run(writer, checkpoint, available_now)
 
 
-def total_curve(stream: DataFrame, sink: str, checkpoint: str, as_of: str | dt.date = DEFAULT_AS_OF,
+def total_curve(stream: DataFrame, sink: str, checkpoint: str, as_of: str | dt.date,
                 available_now: bool = True):
     """Republish the total seasonal curve after every batch from incrementally summed weeks."""
     weekly = completed_weeks(stream, as_of).groupBy("begin_of_week").agg(
@@ -93,70 +96,83 @@ def quarantine(stream: DataFrame, clean_sink: str, quarantine_sink: str, checkpo
                available_now: bool = True):
     """Route rows with a null or non-Monday week to quarantine, append the rest to the clean table."""
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", quarantine_reason()).persist()
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            f"{clean_sink}/batch_id={batch_id}")
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        reason = quarantine_reason()
+        batch.where(reason.isNull()).write.mode("overwrite").parquet(f"{clean_sink}/batch_id={batch_id}")
+        batch.withColumn("reason", reason).where("reason is not null").write.mode("overwrite").parquet(
             f"{quarantine_sink}/batch_id={batch_id}")
-        tagged.unpersist()
 
     return _run(stream.writeStream.foreachBatch(route), checkpoint, available_now)
 
 
 def latest_version_updates(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Write each batch's current versions per (article, week) to the update log ``sink``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    """Merge each batch into the keyed table ``sink``: one current row per (article, week).
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    The table is partitioned by week, and only the weeks that a batch touches are
+    rewritten.  The greatest version wins, so a batch merged twice changes nothing.
+    """
+    columns = [f.name for f in DEMAND_SCHEMA.fields]
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        week = F.col("begin_of_week")
+        touched = batch.select(week.alias("_week")).distinct()
+        held = read_sink(batch.sparkSession, sink, DEMAND_SCHEMA).join(touched, week.eqNullSafe(F.col("_week")), "left_semi")
+        merged = latest_versions(batch.select(*columns).unionByName(held)).checkpoint()
+        merged.repartition("begin_of_week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "begin_of_week").parquet(sink)
 
-def read_partitioned(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All batches of a per-batch sink, without the ``batch_id`` column."""
-    names = [f.name for f in schema.fields]
-    try:
-        return spark.read.parquet(sink).select(*names)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    checkpoint_dir(stream.sparkSession)
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def current_versions(spark: SparkSession, sink: str) -> DataFrame:
-    """The keyed current-version table: greatest version per (article, week) over the update log."""
-    return latest_versions(read_partitioned(spark, sink, DEMAND_SCHEMA))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows of a sink in the columns of ``schema``; none if no batch has been written yet."""
+    if not exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 
-def _run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = uuid.uuid4().hex
-    return (table_location(spark, f"{name}/{run}"),
-            os.path.join(checkpoint_dir(spark), "streams", name, run))
+def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    """Sink and progress folder of a job on one feed, the same on every call, so a stopped job goes on where it was."""
+    place = table_location(spark, f"{name}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+    return f"{place}/rows", f"{place}/progress"
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed_stream(spark, table_path(folder, "demand_weeks"))
 
 
 def stream_category_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into category-week sums; return the sink table after the stream has drained."""
-    sink, ckpt = _run_folders(spark, "stream_category_week_totals")
-    category_week_totals(read_feed_stream(spark, folder), sink, ckpt)
+    sink, progress = _locations(spark, "stream_category_week_totals", folder)
+    category_week_totals(_feed(spark, folder), sink, progress)
     return spark.read.parquet(sink)
 
 
 def stream_total_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feed and keep the total seasonal curve current; return the published curve."""
-    sink, ckpt = _run_folders(spark, "stream_total_seasonality")
-    total_curve(read_feed_stream(spark, folder), sink, ckpt)
-    return spark.read.parquet(sink)
+    """Stream the feed and keep the total seasonal curve current; return the published curve, if any was valid."""
+    sink, progress = _locations(spark, "stream_total_seasonality", folder)
+    total_curve(_feed(spark, folder), sink, progress, SNAPSHOT_DATE)
+    return read_sink(spark, sink, CURVE_SCHEMA)
 
 
 def stream_demand_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed through validation; return the clean table."""
-    sink, ckpt = _run_folders(spark, "stream_demand_quarantine")
-    quarantine(read_feed_stream(spark, folder), f"{sink}/clean", f"{sink}/quarantine", ckpt)
-    return read_partitioned(spark, f"{sink}/clean", DEMAND_SCHEMA)
+    sink, progress = _locations(spark, "stream_demand_quarantine", folder)
+    quarantine(_feed(spark, folder), f"{sink}/clean", f"{sink}/quarantine", progress)
+    return read_sink(spark, f"{sink}/clean", DEMAND_SCHEMA)
 
 
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into the current-version table keyed by article and week."""
-    sink, ckpt = _run_folders(spark, "stream_latest_versions")
-    latest_version_updates(read_feed_stream(spark, folder), sink, ckpt)
-    return current_versions(spark, sink)
+    sink, progress = _locations(spark, "stream_latest_versions", folder)
+    latest_version_updates(_feed(spark, folder), sink, progress)
+    return read_sink(spark, sink, DEMAND_SCHEMA)
