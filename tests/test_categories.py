@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 from weekcast.functions.categories import category_key, relabel_category, relabel_rule
 from weekcast.plans import categories as C
 from weekcast.plans import categories_oracle as O
+from weekcast.plans import clustering, forecast
 
 CASES = [
     ("normalized_categories", C.normalized_categories, O.NORMALIZED_CATEGORIES_SQL),
@@ -65,3 +66,10 @@ def test_schema_is_enforced(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "demand_weeks.parquet"))
     with pytest.raises(ValueError):
         read_demand(spark, str(tmp_path))
+
+
+def test_category_jobs_scan_the_feed_once(spark, sf_small):
+    """After the category weeks are written, no plan goes back to the feed."""
+    for job in (C.advent_week_grid, C.densified_category_weeks, clustering.category_panel, forecast.category_decomposition,
+                forecast.category_holt_winters_forecast, forecast.category_forecast_skips):
+        assert not [f for f in job(spark, sf_small).inputFiles() if "demand_weeks" in f]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from weekcast.plans import refresh as R
 from weekcast.plans import refresh_oracle as O
-from weekcast.sinks.tables import conform_sink_types, overwrite_table
+from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table, saved_table
 from weekcast.sources.demand import read_cluster_map, read_demand
 
 
@@ -54,6 +54,17 @@ def test_overwrite_keeps_definition_and_rows_on_failure(spark, tmp_path):
     assert len(rows) == 1 and float(rows[0].v) == 1.5
 
 
+def test_a_save_that_stops_leaves_the_version_before(spark, tmp_path):
+    root = str(tmp_path)
+    assert saved_table(spark, "t", root) is None
+    save_table(spark, spark.range(3), "t", root)
+    with pytest.raises(Exception):
+        save_table(spark, spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id")), "t", root)
+    assert saved_table(spark, "t", root).count() == 3
+    save_table(spark, saved_table(spark, "t", root).where("id > 0"), "t", root)
+    assert sorted(r.id for r in saved_table(spark, "t", root).collect()) == [1, 2]
+
+
 def test_weekly_refresh_twice_gives_same_tables(spark, sf_small):
     a = sorted(map(tuple, R.weekly_refresh(spark, sf_small).collect()), key=str)
     b = sorted(map(tuple, R.weekly_refresh(spark, sf_small).collect()), key=str)
@@ -73,7 +84,7 @@ def test_a_gap_keeps_the_published_curve(spark, sf_small, tmp_path):
     second = R.run_weekly_refresh(spark, missing, mapping, "2024-07-03", root)
     assert value(second, "seasonality_total") == value(first, "seasonality_total") != {}
     assert max(w for _, w in value(second, "seasonality_cluster")) == max(w for _, w in value(first, "seasonality_cluster")) + dt.timedelta(weeks=52)
-    failures = spark.read.parquet(f"{root}/refresh_failures").collect()
+    failures = saved_table(spark, "refresh_failures", root).collect()
     assert [r.table for r in failures] == ["seasonality_total"] and "consecutive" in failures[0].reason
     for table in ("seasonality_total", "seasonality_cluster"):
         spark.sql(f"DROP TABLE {table}")

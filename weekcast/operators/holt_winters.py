@@ -387,9 +387,11 @@ def fit_holt_winters_estimated(series: DataFrame, keys: Sequence[str], value_col
     """Like ``fit_holt_winters`` but the start state is estimated jointly with continuous parameters.
 
     One series per task row; the work per series is a few hundred small
-    least-squares solves, independent of the other series.
+    least-squares solves, independent of the other series.  The rows are spread
+    over a set number of tasks: they are too small for Spark to do so by size.
     """
     keys = list(keys)
     arrays = series_arrays(series, keys, value_col, week_col).where(F.col("n_weeks") >= 2 * period)
     schema = T.StructType([arrays.schema[k] for k in keys] + ESTIMATED_FIELDS)
-    return arrays.mapInPandas(_estimated_batches(keys, period, parameter_grid(grid_steps)), schema)
+    tasks = int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return arrays.repartition(tasks, *keys).mapInPandas(_estimated_batches(keys, period, parameter_grid(grid_steps)), schema)

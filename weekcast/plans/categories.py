@@ -20,6 +20,7 @@ from weekcast.operators.weekly import (
     cluster_week_totals as _cluster_week_totals,
     with_category,
 )
+from weekcast.session import checkpoint_dir
 from weekcast.sources.demand import (
     SNAPSHOT_DATE,
     completed_weeks,
@@ -199,12 +200,13 @@ def category_log_rates(spark: SparkSession, folder: str) -> DataFrame:
 def restated_category_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Category-week sums with every row moved to its article's current category.
 
-    The feed is joined to the article master on ``article_id`` (a sort-merge
-    join at scale; adaptive execution splits a skewed article's partition).
-    The aggregation after the join sums at the raw level grain, so relabelling
-    runs on aggregated rows only.
+    The feed is summed per article, level pair and week before it is joined to
+    the article master, so a best-seller brings one row per week to the join.
     """
-    rows = completed_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
+    pair = ["category_level_1", "category_level_2"]
+    total = lambda m: F.coalesce(F.sum(m), F.lit(0).cast("long") if m.startswith("num_") else F.lit(0.0)).alias(m)
+    rows = completed_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE).groupBy("article_id", *pair, "begin_of_week").agg(
+        *map(total, MEASURES), F.count(F.lit(1)).alias("rows"))
     master = read_articles(spark, folder).select(
         "article_id", F.col("category_level_1").alias("m1"), F.col("category_level_2").alias("m2"),
         F.lit(True).alias("_known"),
@@ -216,13 +218,9 @@ def restated_category_week_totals(spark: SparkSession, folder: str) -> DataFrame
         "begin_of_week", *MEASURES,
         F.when(F.col("_known"), F.col("m1")).otherwise(F.col("category_level_1")).alias("category_level_1"),
         F.when(F.col("_known"), F.col("m2")).otherwise(F.col("category_level_2")).alias("category_level_2"),
-        F.coalesce(moved, F.lit(False)).alias("_moved"),
-    )
-    agg = restated.groupBy("category_level_1", "category_level_2", "begin_of_week").agg(
-        *[F.coalesce(F.sum(m), F.lit(0).cast("long") if m.startswith("num_") else F.lit(0.0)).alias(m)
-          for m in MEASURES],
-        F.count(F.when(F.col("_moved"), 1)).alias("moved_rows"),
+        F.when(moved, F.col("rows")).otherwise(F.lit(0)).alias("moved_rows"),
     )
+    agg = restated.groupBy(*pair, "begin_of_week").agg(*map(total, MEASURES), F.sum("moved_rows").alias("moved_rows"))
     cat = with_category(agg)
     return cat.groupBy("category_level", "begin_of_week").agg(
         *[F.sum(m).alias(m) for m in MEASURES], F.sum("moved_rows").alias("moved_rows")
@@ -247,12 +245,14 @@ def completed_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def advent_week_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Advent categories with a row in every observed week, zero where they sold nothing."""
-    return advent_grid(completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE))
+    checkpoint_dir(spark)
+    return advent_grid(completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE).checkpoint())
 
 
 def densified_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Category-week totals with Advent categories densified to every observed week."""
-    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE)
+    checkpoint_dir(spark)
+    cw = completed_category_weeks(read_demand(spark, folder), as_of=SNAPSHOT_DATE).checkpoint()
     advent = match_categories(cw)
     others = cw.join(advent, "category_level", "left_anti").select("category_level", "begin_of_week", *MEASURES)
     return others.unionByName(advent_grid(cw))

@@ -81,7 +81,7 @@ def learn_clusters(spark: SparkSession, demand: DataFrame, as_of, k: int = CLUST
 
 def category_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Week x category panel of finite log rates since 2018, zero where a category has no row."""
-    return CL.dense_panel(log_rates(read_demand(spark, folder), as_of=SNAPSHOT_DATE)).select("begin_of_week", "category_level", "value")
+    return CL.dense_panel(materialized_rates(read_demand(spark, folder), SNAPSHOT_DATE)).select("begin_of_week", "category_level", "value")
 
 
 def standardized_category_rates(spark: SparkSession, folder: str) -> DataFrame:

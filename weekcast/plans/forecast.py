@@ -28,6 +28,7 @@ from weekcast.plans.categories import (
     completed_category_weeks,
     validation_report,
 )
+from weekcast.session import checkpoint_dir
 from weekcast.sinks.tables import save_table
 from weekcast.sources.demand import SNAPSHOT_DATE, completed_weeks, read_cluster_map, read_demand
 
@@ -201,7 +202,8 @@ def holt_winters_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def category_monday_series(demand: DataFrame, as_of, since: dt.date | None = None,
                            rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
     """Per valid category (whole completed history), its Monday weeks with S, N and ``y = S/N`` (0/0 as 0)."""
-    cw = completed_category_weeks(demand, as_of, None, rules)
+    checkpoint_dir(demand.sparkSession)
+    cw = completed_category_weeks(demand, as_of, None, rules).checkpoint()  # small, and read twice
     valid = validation_report(cw).where("valid").select("category_level")
     rows = cw.where(is_monday("begin_of_week"))
     if since is not None:

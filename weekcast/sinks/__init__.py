@@ -1,5 +1,5 @@
 """Sinks: typed, fully materialised table replacement."""
 
-from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table, table_location
+from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table, saved_table, table_location
 
-__all__ = ["conform_sink_types", "overwrite_table", "save_table", "table_location"]
+__all__ = ["conform_sink_types", "overwrite_table", "save_table", "saved_table", "table_location"]

@@ -10,12 +10,17 @@
   to the checkpoint folder) before any old row is removed, so a failing
   computation leaves the previous rows in place and a rerun on the same input
   leaves the same rows.
-* ``save_table`` stores an intermediate result as Parquet under the session's
-  warehouse folder (shared storage on a cluster) and returns a scan of it.
+* ``save_table`` stores an intermediate result as a new version of a Parquet
+  table under the session's warehouse folder (shared storage on a cluster), and
+  ``saved_table`` reads the newest whole version, so a stop in mid-write leaves
+  the version before it in place.
 """
 
 from __future__ import annotations
 
+import time
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,11 +87,21 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, root: str | N
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Replace Parquet table ``name`` with ``df`` (computed in full first) and return a scan of it."""
-    location = table_location(spark, name, root)
-    ready = _materialize(spark, df)
-    ready.write.mode("overwrite").parquet(location)
-    return spark.read.schema(ready.schema).parquet(location)
+    """Write ``df`` once, as the newest version of Parquet table ``name``, and return a scan of it.
+
+    ``df`` may read the version before.  Older versions stay until the table's owner removes them.
+    """
+    version = f"{table_location(spark, name, root)}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)
+
+
+def saved_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The newest version of a table from ``save_table`` that was written to its end, or None."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_location(spark, name, root)}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = [file.getPath().getParent().toString() for file in found or []]
+    return spark.read.parquet(max(versions)) if versions else None
 
 
 def overwrite_jdbc_table(spark: SparkSession, df: DataFrame, url: str, table: str,
