@@ -187,3 +187,12 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
         group = np.array([group[row].min() for row in near])
     assert [found[k].component_id for k in range(len(texts))] == group.tolist()
     assert simhash.drop_near_duplicates(docs.union(docs)).count() == len(set(group.tolist()))
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    one, two, three, four = (words(rng, 50, 9999) for _ in range(4))
+    rows = [(3, one), (5, one), (5, two), (5, two), (None, three), (None, four), (None, one), (6, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [(3, one), (5, two), (None, three), (None, four), (6, None)], "doc_id long, text string").collect()))

@@ -226,6 +226,15 @@ def candidate_links(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(_compare(distance), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, width: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their fingerprints, and (fingerprint, least, root), ``root`` naming the group of each fingerprint."""
+    checkpoint_dir(docs.sparkSession)
+    marked = with_fingerprint(docs, width).drop("text").checkpoint()
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    roots = connected_components(candidate_links(prints, distance)).toDF("fingerprint", "root")
+    return marked, prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -235,21 +244,22 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataF
     like any others.  Repeated rows stay repeated; null ids never name a
     component unless it has no other.
     """
-    checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprint(docs.select("doc_id", "text"), width).select("doc_id", "fingerprint").checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(candidate_links(prints, distance)).toDF("fingerprint", "root")
-    joined = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    marked, joined = _grouped(docs.select("doc_id", "text"), width, distance)
     least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
     names = joined.join(least, "root").select("fingerprint", "component_id")
     return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest ``doc_id``, once if it is repeated."""
-    found = near_duplicates(docs, width, distance)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: that with the smallest ``doc_id``, once if it is repeated.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
+    keys = {"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    marked, joined = _grouped(docs.select("doc_id", "text", keys["_text"].alias("_text")), width, distance)
+    first = F.min(F.struct(keys["_none"].alias("_none"), keys["_id"].alias("_id"), "_text")).alias("first")
+    kept = marked.join(joined.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(first).select("first.*")
+    return docs.withColumns(keys).join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(*docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
