@@ -125,3 +125,4 @@ def test_ties_merge_one_by_one_in_name_order(spark):
     points = spark.createDataFrame([(n,) for n in names], "category_level string")
     cuts = CL.cut_tree(tree, points, list(range(1, 8)))
     assert {r.k: r.n for r in cuts.groupBy("k").agg(F.countDistinct("cluster").alias("n")).collect()} == {k: k for k in range(1, 8)}
+    assert {r["count"] for r in cuts.groupBy("k").count().collect()} == {7}

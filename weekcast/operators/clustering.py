@@ -247,9 +247,8 @@ def cut_tree(linkage: DataFrame, points: DataFrame, ks: list[int], point: str =
         return points.select(F.lit(0).alias("k"), point, F.lit("").alias("cluster")).limit(0)
     memberships = linkage.select("step", F.explode("members").alias(point), F.col("members")[0].alias("root"))
     pk = points.select(point, F.explode(F.array(*[F.lit(k) for k in wanted])).alias("k"))
-    applied = pk.join(memberships, point, "left").where(
-        F.col("step").isNull() | (F.col("step") <= F.lit(total) - F.col("k")))
-    latest = applied.groupBy("k", point).agg(F.max(F.struct(F.coalesce("step", F.lit(0)), "root")).alias("m"))
+    applied = F.when(F.col("step") <= F.lit(total) - F.col("k"), F.struct("step", "root"))
+    latest = pk.join(memberships, point, "left").groupBy("k", point).agg(F.max(applied).alias("m"))
     named = latest.select("k", point, F.coalesce(F.col("m.root"), F.col(point)).alias("_root"))
     rank = F.dense_rank().over(Window.partitionBy("k").orderBy("_root"))
     return named.select(F.col("k").cast("int"), point, F.concat(F.lit(prefix), rank.cast("string")).alias("cluster"))
