@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -68,8 +69,33 @@ def test_quality_on_held_out_rows(spark):
     scores = {r.doc_id: r.score for r in quality.with_quality(docs, fitted).collect()}
     assert sum((scores[k] >= 0.5) == (good == 1) for k, _, good in rows[400:]) >= 195
     assert scores[-1] == scores[-2] and all(0 <= s <= 1 for s in scores.values())
-    none = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
-    assert quality.with_quality(docs.limit(2), none).first().score == 0.5
+    for labels in ([], [(1, 1), (2, 1)], [(-1, 1), (-2, 0)]):
+        with pytest.raises(ValueError, match="no quality to learn"):
+            quality.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+
+
+def test_quality_is_learnt_from_long_texts(spark):
+    rng = random.Random(9)
+    rows = [(k, words(rng, 30_000) if k % 2 else " | ".join(words(rng, 15_000).split())) for k in range(60)]
+    assert min(len(t) for _, t in rows) > 50_000
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    fitted = quality.fit(docs, docs.where("doc_id < 40").selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    scores = {r.doc_id: r.score for r in quality.with_quality(docs, fitted).collect()}
+    assert all((scores[k] >= 0.5) == (k % 2 == 1) for k in range(40, 60))
+
+
+def test_word_vectors_match_brute_force(spark):
+    rng = random.Random(10)
+    texts = [[rng.choice([3, 4, 300, quality.AGAIN]) for _ in range(n)] for n in (0, 1, 2, 30, 50)]
+    index = quality.index_vectors(8, 1)
+    sums = index.astype(float)
+    for reach in (1, 2):
+        pairs = Counter((t[k], t[k + reach]) for t in texts for k in range(len(t) - reach))
+        for (one, other), count in pairs.items():
+            sums[one] += np.log1p(count) * index[other]
+            sums[other] += np.log1p(count) * index[one]
+    found = quality.word_vectors(spark.createDataFrame([(t,) for t in texts], "tokens array<int>").repartition(3), 8, 1)
+    assert np.allclose(found, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9), atol=1e-5)
 
 
 def test_secrets(spark):

@@ -13,6 +13,7 @@ hidden values per token, which every task holds.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.text import byte_classes, lower_ascii, read_table, run_hashes, runs, slices, utf8
+from weekcast.session import checkpoint_dir
 
 TOKEN_BYTES = byte_classes("0123456789abcdefghijklmnopqrstuvwxyz", marks=True)
 #: Tokens are hashed to this many rows of the vector table; the last stands for a token repeated at once.
@@ -27,6 +29,13 @@ ROWS = 1 << 16
 AGAIN = ROWS - 1
 #: Nearby tokens on each side that shape a word's vector.
 REACH = 2
+#: Table rows whose vectors are added up together.
+BLOCK = 256
+
+
+def token_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a column of token lists, one text after another, and the bounds of each text's tokens."""
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
 
 
 def token_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,25 +56,75 @@ def token_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.searchsorted(rows, np.arange(len(column) + 1))
 
 
-def word_vectors(tokens: np.ndarray, bounds: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """Random-indexing vectors of unit length for all table rows, from the tokens of the sample texts."""
+@lru_cache(maxsize=1)
+def index_vectors(size: int, seed: int) -> np.ndarray:
+    """The sparse random vector of every table row."""
     rng = np.random.default_rng(seed)
     index = np.zeros((ROWS, size), np.float32)
     places = rng.integers(0, size, (ROWS, 6))
     np.put_along_axis(index, places, rng.choice(np.float32([-1, 1]), (ROWS, 6)), 1)
+    return index
+
+
+def count_pairs(tokens: np.ndarray, bounds: np.ndarray, step: int = 1 << 20):
+    """Yields numbered pairs of nearby tokens of one text, in rising order, and how often each comes.
+
+    A pair's number is (place * ROWS + one) * ROWS + other, the place telling on which side and how far away the other is.
+    """
     text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-    vectors = index.copy()
-    for step in range(1, REACH + 1):
-        joint = tokens[:-step].astype(np.int64) * ROWS + tokens[step:]
-        pairs, count = np.unique(joint[text[:-step] == text[step:]], return_counts=True)
-        for one, other in ((pairs // ROWS, pairs % ROWS), (pairs % ROWS, pairs // ROWS)):
-            order = np.argsort(one, kind="stable")
-            first = np.flatnonzero(np.diff(one[order], prepend=-1))
-            for k in range(0, len(first), 4096):  # a bounded share of the pairs' vectors at once
-                low, high = first[k], first[k + 4096] if k + 4096 < len(first) else len(order)
-                part = order[low:high]
-                weighed = index[other[part]] * np.log1p(count[part])[:, None].astype(np.float32)
-                vectors[one[part[first[k : k + 4096] - low]]] += np.add.reduceat(weighed, first[k : k + 4096] - low)
+    for low in range(0, len(tokens), step):
+        found = []
+        for reach in range(1, REACH + 1):
+            high = min(low + step, len(tokens) - reach)
+            if high <= low:
+                continue
+            near = text[low:high] == text[low + reach : high + reach]
+            left, right = tokens[low:high][near].astype(np.int64), tokens[low + reach : high + reach][near].astype(np.int64)
+            found += [((2 * reach - 2) * ROWS + left) * ROWS + right, ((2 * reach - 1) * ROWS + right) * ROWS + left]
+        if found:
+            yield np.unique(np.concatenate(found), return_counts=True)
+
+
+def neighbour_sums(pairs: np.ndarray, count: np.ndarray, first: int, size: int, seed: int, step: int = 1 << 17) -> np.ndarray:
+    """For the ``BLOCK`` table rows from ``first``, the index vectors of their neighbours, weighed by how often they meet."""
+    index, sums = index_vectors(size, seed), np.zeros((BLOCK, size))
+    pairs, same = np.unique(pairs, return_inverse=True)
+    weight = np.log1p(np.bincount(same, count, len(pairs))).astype(np.float32)
+    for low in range(0, len(pairs), step):
+        part = pairs[low : low + step]
+        starts = np.flatnonzero(np.diff(part // ROWS, prepend=-1))
+        weighed = index[part % ROWS] * weight[low : low + step, None]
+        np.add.at(sums, part[starts] // ROWS % ROWS - first, np.add.reduceat(weighed, starts, axis=0))
+    return sums.astype(np.float32)
+
+
+def word_vectors(texts: DataFrame, size: int, seed: int) -> np.ndarray:
+    """Random-indexing vectors of unit length for all table rows, from the ``tokens`` of the sample texts.
+
+    Pairs are counted where the texts are and added up by blocks of table rows, so what comes back has one size for any sample.
+    """
+    def count(batches):
+        for batch in batches:
+            for pairs, times in count_pairs(*token_lists(batch.column(0))):
+                block = pairs // ROWS % ROWS // BLOCK
+                order = np.argsort(block, kind="stable")
+                cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
+                parts = np.split(order, cuts[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block[order][cuts], pa.int32()), pa.array([pairs[p].tobytes() for p in parts], pa.binary()),
+                     pa.array([times[p].astype(np.int32).tobytes() for p in parts], pa.binary())], ["block", "pairs", "times"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py()
+        pairs, times = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[name]])
+                        for name, kind in (("pairs", np.int64), ("times", np.int32)))
+        return pa.table({"block": pa.array([block], pa.int32()),
+                         "sums": pa.array([neighbour_sums(pairs, times, block * BLOCK, size, seed).tobytes()], pa.binary())})
+
+    vectors = index_vectors(size, seed).copy()
+    found = texts.select("tokens").mapInArrow(count, "block int, pairs binary, times binary").groupBy("block").applyInArrow(add_up, "block int, sums binary")
+    for row in found.toLocalIterator():
+        vectors[row.block * BLOCK : (row.block + 1) * BLOCK] += np.frombuffer(row.sums, np.float32).reshape(BLOCK, size)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -144,32 +203,39 @@ class QualityModel:
         return np.concatenate([self.network.scores(pooled(self.table, *token_rows(part))) for part in slices(column)] or [np.zeros(0)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_chars: int = 20_000, size: int = 64,
-        hidden: int = 24, seed: int = 7) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, size: int = 96, hidden: int = 24, seed: int = 7) -> QualityModel:
     """Learn the classifier from labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are left
     out).  The fitting sample is the ``max_rows`` labelled rows of smallest id
-    hash, texts of over ``max_chars`` characters left out; both bound what the
-    driver holds.  With no labelled rows every score is 0.5.
+    hash, with their whole texts; the driver holds one vector for each.  Raises
+    ValueError if the sample lacks good texts, bad texts or any words, as there
+    is nothing to learn then.
     """
     known = labels.where("quality is not null and doc_id is not null").select(
         F.col("doc_id"), F.col("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
 
     @F.arrow_udf("array<int>")
     def tokens(column: pa.Array) -> pa.Array:
-        found, bounds = token_rows(column)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where(
-        F.coalesce(F.length("text"), F.lit(0)) <= max_chars).select("doc_id", "quality", tokens("text").alias("tokens"))
-    rows = sample.toArrow().combine_chunks().sort_by("doc_id")
-    if not len(rows):
-        return QualityModel(np.zeros((ROWS, 1), np.float32), Network(np.zeros((1, 1)), np.zeros(1), np.zeros(1), 0.0))
-    texts, good = rows["tokens"].combine_chunks(), rows["quality"].to_numpy()
-    found, bounds = texts.flatten().to_numpy(), np.concatenate(([0], np.cumsum(texts.value_lengths().to_numpy())))
-    vectors = word_vectors(found, bounds, size, seed)
-    x = pooled(vectors, found, bounds)
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32())) for found, bounds in map(token_rows, slices(column))]
+        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+
+    checkpoint_dir(docs.sparkSession)
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "quality", tokens("text").alias("tokens")).checkpoint()
+    vectors = word_vectors(sample, size, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    @F.arrow_udf("array<double>")
+    def pool(column: pa.Array) -> pa.Array:
+        means = pooled(shared.value, *token_lists(column))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(means) + 1) * size, pa.int32()), pa.array(means.ravel()))
+
+    rows = sample.select("doc_id", "quality", pool("tokens").alias("mean")).toArrow().combine_chunks().sort_by("doc_id")
+    shared.destroy()
+    good = rows["quality"].to_numpy()
+    x = rows["mean"].combine_chunks().flatten().to_numpy().reshape(len(rows), size)
+    if len(np.unique(good)) < 2 or not x.any():
+        raise ValueError(f"no quality to learn from {len(rows)} labelled documents: texts of both labels are needed")
     spread = x.std(0) + 1e-3
     network = train(x / spread, good.astype(float), hidden, seed)
     return QualityModel((vectors / spread @ network.w1).astype(np.float32), network)
