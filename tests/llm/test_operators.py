@@ -171,6 +171,20 @@ def test_articles(spark):
     assert found == {**{k: f"Head {k} One & two Three bold er a b End" for k in range(4)}, 9: "", 10: "", 11: "plain"}
 
 
+def test_articles_by_what_varies_on_a_host(spark):
+    layouts = {
+        "a.example": '<body><div id="page" class="site sidebar-right"><div class="menu">Home</div><article>{0}</article><section id="comments">Hi {1}</section></div></body>',
+        "b.example": '<body><form id="all"><div class="menu">Home</div><div>{0}</div></form></body>',
+        "c.example": "<body><article><p>{0}</p><p>Read us on paper, too.</p></article></body>",
+        "d.example": '<body><span class="widget"><p>{0}</p></span><p>All rights reserved.</p></body>',
+    }
+    rng = random.Random(11)
+    texts = {(host, k): words(rng, 30, 999) for host in layouts for k in range(5)}
+    rows = [(f"//{host}/{k}", layouts[host].format(text, k)) for (host, k), text in texts.items()]
+    found = {r.url: r.article for r in wrappers.with_article(spark.createDataFrame(rows, "url string, html string").repartition(3)).collect()}
+    assert found == {f"//{host}/{k}": text for (host, k), text in texts.items()}
+
+
 def test_wrappers_align_optional_and_repeated_parts():
     first = wrappers.page_wrapper("<main><h1>a</h1><p>b</p></main>")
     first.take(wrappers.page_wrapper("<main><h1>a</h1><div>c</div><p>b</p><p>d</p></main>"))

@@ -10,7 +10,10 @@ sequence a repeated group; text of any wording is a slot.
 As wrappers align with each other like pages do, every task makes one per host
 of its own pages and only these small results are brought together, in two
 steps, so a host with a large share of all pages is no burden to a single task.
-The slots' sizes tell which part of a host's pages is the article.
+The slots' sizes tell which part of a host's pages is the article, and text that
+all pages have word for word in a slot is known as the host's own, not the
+article's.  Names such as "sidebar" are only hints: an element with most of the
+text that varies is never taken for a side column.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import html as references
 import json
 import re
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pandas as pd
@@ -42,7 +46,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that a new one of the given kinds ends without a closing tag.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
-#: Elements that never hold main text, and names that mark others of the same use.
+#: Elements that seldom hold main text, and names that mark others of the same use.
 ASIDE = frozenset("nav header footer aside form button menu dialog head select fieldset".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion cookie cookies consent gdpr notice popup modal "
@@ -59,6 +63,37 @@ class Tag(NamedTuple):
     label: str
     aside: bool
 
+    @property
+    def inline(self) -> bool:
+        """Whether the element is part of a line of text; one beside the article is a block of its own."""
+        return self.name in INLINE and not self.aside
+
+
+class Place(NamedTuple):
+    """Where a host's pages have the article: the labels down to its element, elements that count in spite of their names, and (element, text digest) of constant text."""
+
+    path: str
+    opened: frozenset[str] = frozenset()
+    constant: frozenset[tuple[str, int]] = frozenset()
+
+    def packed(self) -> str:
+        return json.dumps([self.path, sorted(self.opened), sorted(self.constant)])
+
+    @staticmethod
+    @lru_cache(maxsize=1 << 12)
+    def unpacked(held: str) -> Place:
+        path, opened, constant = json.loads(held)
+        return Place(path, frozenset(opened), frozenset(map(tuple, constant)))
+
+
+def block_text(words: list[str]) -> str:
+    """The text of a block, white space being one space."""
+    return " ".join(references.unescape("".join(words)).split())
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
 
 @lru_cache(maxsize=1 << 14)
 def read_tag(source: str) -> Tag | None:
@@ -114,17 +149,21 @@ def walk(source: str):
 
 
 class Part:
-    """An element of a wrapper: how often it comes and what it holds."""
+    """An element of a wrapper: how often it comes and what it holds.
 
-    __slots__ = ("label", "chars", "optional", "repeated", "again", "parts", "aside")
+    A text slot has the digests and lengths of the texts that each of its pages has there.
+    """
+
+    __slots__ = ("label", "chars", "optional", "repeated", "again", "parts", "aside", "pages", "same")
 
     def __init__(self, label: str, aside: bool = False):
         self.label, self.aside, self.chars = label, aside, 0
         self.optional = self.repeated = self.again = False
         self.parts: list[Part] = []
+        self.pages, self.same = 1, {}
 
-    def align(self, content: list[Part], first: bool = False) -> None:
-        """Fit the content of another occurrence; what doesn't match becomes optional or repeated."""
+    def align(self, content: list[Part], first: bool = False, one_page: bool = False) -> None:
+        """Fit the content of another occurrence, on the same page or another; what doesn't match becomes optional or repeated."""
         at, seen = 0, set()
         for other in content:
             place = next((k for k, part in enumerate(self.parts) if part.label == other.label), None)
@@ -138,28 +177,39 @@ class Part:
                     part.repeated = True
                 elif place < at:
                     self.again = True  # the sequence starts over
-                part.take(other)
+                part.take(other, one_page)
             seen.add(other.label)
             at = place + 1
         for part in self.parts:
             part.optional |= self.again or part.label not in seen
 
-    def take(self, other: Part) -> None:
+    def constant_chars(self) -> int:
+        """Characters of text that is the same on all pages; a single page doesn't tell."""
+        return min(self.chars, self.pages * sum(self.same.values())) if self.pages > 1 else 0
+
+    def take(self, other: Part, one_page: bool = False) -> None:
         """Join another element of the same label."""
+        if one_page:
+            self.same |= other.same
+        else:
+            self.same = {k: size for k, size in self.same.items() if k in other.same}
+            self.pages += other.pages
         self.chars += other.chars
         self.optional |= other.optional
         self.repeated |= other.repeated
         self.again |= other.again
-        self.align(other.parts)
+        self.align(other.parts, one_page=one_page)
 
     def packed(self) -> list:
-        return [self.label, self.chars, self.aside, self.optional, self.repeated, self.again, [p.packed() for p in self.parts]]
+        return [self.label, self.chars, self.aside, self.optional, self.repeated, self.again, [p.packed() for p in self.parts],
+                self.pages, list(self.same.items())]
 
     @staticmethod
     def unpacked(held: list) -> Part:
         part = Part(held[0], held[2])
         part.chars, part.optional, part.repeated, part.again = held[1], held[3], held[4], held[5]
         part.parts = [Part.unpacked(p) for p in held[6]]
+        part.pages, part.same = held[7], dict(held[8])
         return part
 
     def __str__(self) -> str:
@@ -173,74 +223,124 @@ class Part:
 def page_wrapper(source: str) -> Part:
     """The wrapper of one page."""
     stack: list[tuple[Part, list[Part]]] = [(Part(""), [])]
+    words: list[str] = []
+
+    def end_block():
+        text = block_text(words)
+        words.clear()
+        if text:
+            content = stack[-1][1]
+            if not content or content[-1].label != TEXT:
+                content.append(Part(TEXT))
+            content[-1].chars += len(text)
+            content[-1].same[digest(text)] = len(text)
+
     for kind, what in walk(source):
-        if kind == "open" and what.name not in INLINE:
-            stack.append((Part(what.label, what.aside), []))
-        elif kind == "close" and what.name not in INLINE:
-            part, content = stack.pop()
-            part.align(content, True)
-            stack[-1][1].append(part)
-        elif kind == "text" and (size := len(what.strip())):
-            if not stack[-1][1] or stack[-1][1][-1].label != TEXT:
-                stack[-1][1].append(Part(TEXT))
-            stack[-1][1][-1].chars += size
+        if kind == "text":
+            words.append(what)
+        elif kind == "gap" or not what.inline:
+            end_block()
+            if kind == "open":
+                stack.append((Part(what.label, what.aside), []))
+            elif kind == "close":
+                part, content = stack.pop()
+                part.align(content, True, True)
+                stack[-1][1].append(part)
+    end_block()
     root, content = stack[0]
-    root.align(content, True)
+    root.align(content, True, True)
     return root
 
 
-def main_path(wrapper: Part) -> str:
-    """The labels down to the element that holds the article.
+def main_place(wrapper: Part) -> Place:
+    """Where the article is.
 
     Among elements marked as article, the outermost with the most text; without
     one, the deepest that still holds most of the text beside menus and the like.
+    An element named like a menu counts as any other if it has more varying text
+    than all that is not so named, or most of the host's within the article.
+    Constant text isn't part of the article, unless it is most of it: then the
+    pages are copies of one another.
     """
-    sizes: dict[int, int] = {}
-
-    def size(part: Part) -> int:
-        sizes[id(part)] = 0 if part.aside else part.chars + sum(map(size, part.parts))
-        return sizes[id(part)]
-
-    size(wrapper)
-    for wanted in (lambda n: n.split(".")[0] == MAIN_TAGS[0], lambda n: n.split(".")[0] == MAIN_TAGS[1],
-                   lambda n: bool(set(re.split(r"[^a-z]+", n)[1:]) & MAIN_NAMES)):
-        found, level = [], [(wrapper, "")]
-        while level and not found:
-            found = [(sizes[id(p)], path) for p, path in level if wanted(p.label) and sizes[id(p)]]
-            level = [(q, f"{path}/{q.label}") for p, path in level if not p.aside for q in p.parts if q.label != TEXT]
-        if found:
-            return max(found)[1]
-    part, path = wrapper, ""
-    while inner := [p for p in part.parts if p.label != TEXT and not p.repeated and 5 * sizes[id(p)] > 4 * sizes[id(part)]]:
-        part = inner[0]
-        path = f"{path}/{part.label}"
-    return path
-
-
-def article_text(source: str, path: str | None) -> str:
-    """The text of the article of a page: that at ``path``, or where the page's own wrapper sees it if there is no such element."""
-    blocks, words, there = [], [], path == ""
+    opened: set[str] = set()
+    varying: dict[int, int] = {}
+
+    def vary(part: Part) -> int:
+        varying[id(part)] = (part.chars - part.constant_chars() if part.label == TEXT else 0) + sum(map(vary, part.parts))
+        return varying[id(part)]
+
+    def visible(part: Part, path: str, asides: list | None = None):
+        """Yields the text slots below ``part``, with the path of their element, and lists the outermost elements beside the article."""
+        for inner in part.parts:
+            below = f"{path}/{inner.label}"
+            if inner.label == TEXT:
+                yield path, inner
+            elif not inner.aside or below in opened:
+                yield from visible(inner, below, asides)
+            elif asides is not None:
+                asides.append((varying[id(inner)], below))
+
+    def marked() -> tuple[Part, str] | None:
+        for wanted in (lambda n: n.split(".")[0] == MAIN_TAGS[0], lambda n: n.split(".")[0] == MAIN_TAGS[1],
+                       lambda n: bool(set(re.split(r"[^a-z]+", n)[1:]) & MAIN_NAMES)):
+            found, level = [], [(wrapper, "")]
+            while level and not found:
+                found = [(size, path, p) for p, path in level if wanted(p.label) and (size := sum(t.chars for _, t in visible(p, path)))]
+                level = [(q, below) for p, path in level for q in p.parts if q.label != TEXT
+                         for below in [f"{path}/{q.label}"] if not q.aside or below in opened]
+            if found:
+                _, path, part = max(found, key=lambda f: f[:2])
+                return part, path
+        return None
+
+    total = vary(wrapper)
+    while True:
+        place, asides = marked(), []
+        seen = sum(varying[id(t)] for _, t in visible(*(place or (wrapper, "")), asides))
+        size, path = max(asides, default=(0, ""))
+        if size <= (total / 2 if place else seen):
+            break
+        opened.add(path)
+    part, path = place or (wrapper, "")
+    if not place:
+        held = lambda p, at: 0 if p.aside and at not in opened else sum(t.chars for _, t in visible(p, at))
+        while inner := [(p, at) for p in part.parts if p.label != TEXT and not p.repeated
+                        for at in [f"{path}/{p.label}"] if 5 * held(p, at) > 4 * held(part, path)]:
+            part, path = inner[0]
+    slots = list(visible(part, path))
+    constant = frozenset((at, k) for at, t in slots if t.pages > 1 for k in t.same)
+    copies = 2 * sum(t.constant_chars() for _, t in slots) > sum(t.chars for _, t in slots)
+    return Place(path, frozenset(opened), frozenset() if copies else constant)
+
+
+def article_text(source: str, place: Place | None) -> str:
+    """The text of the article of a page: that at ``place``, or where the page's own wrapper sees it if there is no such element."""
+    place = place or main_place(page_wrapper(source))
+    blocks, words, there = [], [], place.path == ""
     state = [("", False, there)]  # path, aside, within the article
+
+    def end_block():
+        text = block_text(words)
+        words.clear()
+        if text and not (place.constant and (state[-1][0], digest(text)) in place.constant):
+            blocks.append(text)
+
     for kind, what in walk(source):
         if kind == "text":
             if state[-1][2] and not state[-1][1]:
                 words.append(what)
-            continue
-        if kind == "gap" or what.name not in INLINE:
-            blocks.append("".join(words))
-            words = []
-        if kind == "open":
-            above, aside, within = state[-1]
-            below = above if what.name in INLINE else f"{above}/{what.label}"
-            within = within or below == path
-            there |= within
-            state.append((below, aside or what.aside, within))
-        elif kind == "close":
-            state.pop()
-    blocks.append("".join(words))
-    if not there:
-        return article_text(source, main_path(page_wrapper(source)))
-    return " ".join(filter(None, (" ".join(references.unescape(b).split()) for b in blocks)))
+        elif kind == "gap" or not what.inline:
+            end_block()
+            if kind == "open":
+                above, aside, within = state[-1]
+                below = f"{above}/{what.label}"
+                within = within or below == place.path
+                there |= within
+                state.append((below, aside or what.aside and below not in place.opened, within))
+            elif kind == "close":
+                state.pop()
+    end_block()
+    return " ".join(blocks) if there else article_text(source, None)
 
 
 def infer_wrappers(pages: DataFrame, groups: int = 16) -> DataFrame:
@@ -280,17 +380,18 @@ def with_article(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     """``pages`` with ``article``, the main text of ``html``, in place of any such column.
 
     Menus, headers, footers, side columns, notices, adverts, forms, scripts,
-    styles and reader comments are left out, wherever they stand.  White space in
+    styles and reader comments are left out, wherever they stand, and so is text
+    that all pages of a host have in the same place.  White space in
     a block is one space, and so is the break between blocks.  Null and empty
     pages have an empty text; pages without an address share one wrapper.
     """
     @F.arrow_udf("string")
     def path(column: pa.Array) -> pa.Array:
-        return pa.array([main_path(Part.unpacked(json.loads(w))) for w in column.to_pylist()], pa.string())
+        return pa.array([main_place(Part.unpacked(json.loads(w))).packed() for w in column.to_pylist()], pa.string())
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([article_text(s.as_py() or "", p.as_py()) for s, p in zip(sources, paths)], pa.string())
+        return pa.array([article_text(s.as_py() or "", Place.unpacked(p.as_py())) for s, p in zip(sources, paths)], pa.string())
 
     pages = pages.drop("article", "_host", "_path").withColumn("_host", host_of(F.col("url")))
     checkpoint_dir(pages.sparkSession)
