@@ -201,6 +201,26 @@ def test_licenses(spark):
     assert found == {1: ["CC-BY-NC-4.0", "MIT"], 2: [], 3: [], 4: [], 5: ["BSD-2-Clause"]}
 
 
+def licences_of(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in licenses.with_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_wrapped_notices_and_lines_are_read_together(spark):
+    mit = """ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software."""
+    assert licences_of(spark, ["This work is licensed under the Creative Commons\nAttribution 4.0 International License.",
+                               f"/* SPDX-License-Identifier: Apache-2.0\n * Copyright A. Person\n{mit}\n */"]) == [["CC-BY-4.0"], ["Apache-2.0", "MIT"]]
+    assert all(re.search(licenses.HINT, sentence) for sentence in licenses.SENTENCES)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(300)] + [(1000, k) for k in range(1001, 1200)] + [(5, 5), (None, 1), (7, 6)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -1,7 +1,7 @@
 """License scan: sentences are recognised one by one, then rules match their sequence.
 
-Each sentence of a text is brought to a plain form and looked up among known
-licence sentences.  What remains of a document is a short sequence of sentence
+A text is brought to a plain form and searched for known licence sentences,
+which begin and end with a line or sentence and may be wrapped in between.  What remains of a document is a short sequence of sentence
 identifiers, in text order.  Rules, each a licence with the sequence that states
 it, are tried from the most to the least specific; a rule takes its sentences
 out, so the notice of a long licence isn't counted again as a shorter one.
@@ -51,9 +51,9 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
     "free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
-    **{f"under {name}": f"under-{spdx}" for name, spdx in NAMES.items()},
-    **{f"spdx license identifier {spdx.lower().replace('-', ' ').replace('.', ' ')}": f"under-{spdx}" for spdx in NAMES.values()},
 }
+#: SPDX identifiers in plain form.
+NAMES |= {spdx.lower().replace("-", " ").replace(".", " "): spdx for spdx in NAMES.values()}
 #: Sequences of sentence identifiers that state a licence, the most specific first.
 RULES = [
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -67,17 +67,23 @@ RULES = [
     ("Unlicense", ("unlicense-grant",)),
     *((spdx, (f"under-{spdx}",)) for spdx in sorted(set(NAMES.values()))),
 ]
-#: A sentence ends at a line's end, or at a full stop or the like before white space.
-BREAK = r"\n|(?<=[.!?;])\s+"
-#: The many openings of a notice, which all come to "under".
-OPENING = (r"^(?:this |the )?(?:(?:work|file|program|software|document|project|code|library|text|content) )?(?:is |are )?(?:dual )?"
-           r"(?:licensed|released|distributed|published|available|made available|provided) under (?:the )?(?:terms of (?:the )?)?(?:a )?")
+#: The many openings of a notice.
+OPENING = (r"(?:spdx license identifier |(?:(?:this |the )?(?:(?:work|file|program|software|document|project|code|library|text|content) )?(?:is |are )?(?:dual )?"
+           r"(?:licensed|released|distributed|published|available|made available|provided) )?under (?:the )?(?:terms of (?:the )?)?(?:a )?)")
+#: Any name of a licence, the longest first.
+NAMED = f"(?:{'|'.join(sorted(NAMES, key=len, reverse=True))})"
+#: A notice may name "the License" it defines.
+NOTICE = f"{OPENING}{NAMED}(?: the license)?"
+#: All known sentences in a plain text, whose lines end where a line or sentence did.
+KNOWN = f"(?dm)^(?:{'|'.join([NOTICE, *sorted(SENTENCES, key=len, reverse=True)])})(?= ?$)".replace(" ", r"\s")
+#: Every known sentence has one of these words, so other texts needn't be searched.
+HINT = "(?i)under|license|permission|redistribution|software"
 
 
-def plain(sentence: Column) -> Column:
-    """The sentence in lower-case words of letters and digits, its notice opening made ``under``; a notice may name "the License" it defines."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(F.regexp_replace(words, OPENING, "under "), "^(under .*) the license$", "$1")
+def plain(text: Column) -> Column:
+    """The text in lower-case words of letters and digits, a line for each line or sentence."""
+    text = F.regexp_replace(F.lower(text), r"\r|(?<=[.!?;])\s+", "\n")
+    return F.ltrim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n"))
 
 
 def with_licenses(docs: DataFrame) -> DataFrame:
@@ -85,23 +91,19 @@ def with_licenses(docs: DataFrame) -> DataFrame:
 
     The first has the identifiers of the licence sentences in ``text``, in order
     and with repeats; the second the SPDX identifiers of the licences whose rules
-    match, sorted and each once.  The whole text is read, by lines and,
-    where a licence text may be wrapped, also across them.  Null and empty texts
+    match, sorted and each once.  The whole text is read.  Null and empty texts
     have neither.
     """
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    longest = max(map(len, SENTENCES)) * 2
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.split(text, BREAK)
-    joined = F.split(F.regexp_replace(F.regexp_replace(text, r"\n\s*\n", "; "), r"\s+", " "), r"(?<=[.!?;])\s")
-    found = lambda parts: F.filter(F.transform(F.filter(parts, lambda s: F.length(s).between(3, longest)),
-                                               lambda s: F.try_element_at(known, plain(s))), lambda x: x.isNotNull())
-    none = F.array().cast("array<string>")
-    by_line, by_stop = found(lines), found(joined)
-    # every known sentence has one of these words, so other texts needn't be taken apart
-    sentences = F.when(text.rlike(r"(?i)permission|redistribution|software|compliance"), F.when(F.size(by_stop) >= F.size(by_line), by_stop).otherwise(by_line))
-    sentences = sentences.when(text.rlike(r"(?i)licen[sc]e|under"), by_line).otherwise(none)
-    docs = docs.withColumn("license_sentences", sentences)
+    texts, names = (F.create_map(*[F.lit(x) for pair in known.items() for x in pair]) for known in (SENTENCES, NAMES))
+
+    def identifiers(sentence: Column) -> Column:
+        named = F.regexp_extract_all(sentence, F.lit(rf"\b{NAMED}\b"), F.lit(0))
+        return F.when(F.map_contains_key(texts, sentence), F.array(F.try_element_at(texts, sentence))).otherwise(
+            F.transform(named, lambda name: F.concat(F.lit("under-"), F.try_element_at(names, name))))
+
+    found = F.regexp_extract_all(plain(F.col("text")), F.lit(KNOWN), F.lit(0))
+    sentences = F.flatten(F.transform(found, lambda s: identifiers(F.regexp_replace(s, r"\s", " "))))
+    docs = docs.withColumn("license_sentences", F.when(F.col("text").rlike(HINT), sentences).otherwise(F.array().cast("array<string>")))
     state = F.struct(F.concat(F.lit("|"), F.array_join("license_sentences", "||"), F.lit("|")).alias("left"),
                      F.array().cast("array<string>").alias("found"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"|{x}|" for x in ids)).alias("ids")) for name, ids in RULES])
