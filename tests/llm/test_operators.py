@@ -221,6 +221,25 @@ def test_wrapped_notices_and_lines_are_read_together(spark):
     assert all(re.search(licenses.HINT, sentence) for sentence in licenses.SENTENCES)
 
 
+def test_licence_tags_and_standard_notices(spark):
+    grant = ("This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General Public\nLicense as published by the Free "
+             "Software Foundation; either\nversion {2} of the License, or (at your option) any later version.")
+    known = {
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"], "// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"], "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": ["BSD-3-Clause", "GPL-2.0-only"],
+        grant.format("library", "Lesser ", "2.1"): ["LGPL-2.1-or-later"], grant.format("program", "Affero ", "3"): ["AGPL-3.0-or-later"],
+        grant.format("program", "", "2"): ["GPL-2.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
+        "Released under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": ["CC-BY-NC-SA-3.0"],
+        "Sold under Ruby": [], "Under Python 2.0 it fails": [],
+    }
+    assert dict(zip(known, licences_of(spark, list(known)))) == known
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(300)] + [(1000, k) for k in range(1001, 1200)] + [(5, 5), (None, 1), (7, 6)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
