@@ -6,9 +6,10 @@ phrase's count is the sum over all windows that begin with it, so one ROLLUP ove
 the columns of the window gives the counts of every length.
 
 Most windows of a text occur once and no frequent phrase begins with them.  A
-first pass therefore counts neighbouring words in a fixed number of buckets, and a
-window ends before a pair whose bucket stayed below the least count.  No phrase
-that reaches the least count holds such a pair, so all its occurrences remain.
+first pass therefore counts all phrases in a fixed number of buckets, and a window
+ends where its beginning falls into a bucket below the least count.  All occurrences
+of a phrase that reaches the least count remain, as its own beginnings reach it too;
+a window that ends at once still counts as a word of its language.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from weekcast.session import checkpoint_dir
 
 LONGEST = 4
 WINDOW = [f"w{k + 1}" for k in range(LONGEST)]
-#: Pairs are counted in 2**26 buckets, up to 255 in each, and sent in chunks of 2**16 buckets.
-BUCKET_BITS, CHUNK_BITS, FULL = 26, 16, 255
+#: Phrases are counted in 2**28 buckets, up to 255 from one row, and sent in chunks of 2**16 buckets.
+BUCKET_BITS, CHUNK_BITS, FULL = 28, 16, 255
+#: Bytes of text that are counted at once, and counted buckets that a task holds before it sends them.
+SLICE, HELD = 1 << 19, 1 << 22
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 #: Parts of a text that each get a window table of their own to rank in.
 SHARES = 64
@@ -48,32 +51,43 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return raw, starts[word], ends[word], row[word], follows[word]
 
 
-def _buckets(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """The bucket of each word that another follows, together with that one."""
-    hashes, first = run_hashes(raw, starts, ends), np.flatnonzero(follows)
-    pair = (hashes[first] * _TURN) ^ hashes[first + 1]
-    return ((pair * _TURN) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _phrases(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, follows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two, and so on: where the phrases of that length start, and their buckets."""
+    hashes = run_hashes(raw, starts, ends)
+    first, key = np.arange(len(hashes)), hashes
+    for k in range(LONGEST):
+        if k:
+            goes_on = follows[first + k - 1]
+            first = first[goes_on]
+            key = (key[goes_on] * _TURN) ^ hashes[first + k]
+        yield first, ((key * _TURN) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(chunk, places, counts): how many neighbouring words fell into each bucket, up to 255."""
-    total = None
+def _chunks(buckets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    place, count = np.unique(np.concatenate(buckets), return_counts=True)
+    chunk, first = np.unique(place >> CHUNK_BITS, return_index=True)
+    split = lambda values: [part.tobytes() for part in np.split(values, first[1:])]
+    yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunk.astype(np.int32)), "places": pa.array(split(place.astype(np.uint16)), pa.binary()),
+                                      "counts": pa.array(split(np.minimum(count, FULL).astype(np.uint8)), pa.binary())})
+
+
+def fill_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, places, counts): how many phrases fell into each bucket."""
+    found, held = [], 0
     for batch in batches:
-        for texts in slices(batch["text"]):
+        for texts in slices(batch["text"], SLICE):
             raw, starts, ends, _, follows = _words(texts)
-            place, count = np.unique(_buckets(raw, starts, ends, follows), return_counts=True)
-            total = np.zeros(1 << BUCKET_BITS, np.uint8) if total is None else total
-            total[place] = np.minimum(total[place] + count, FULL)
-    if total is not None:
-        for chunk, counts in enumerate(total.reshape(-1, 1 << CHUNK_BITS)):
-            place = np.flatnonzero(counts)
-            if len(place):
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "places": [place.astype(np.uint16).tobytes()],
-                                                  "counts": [counts[place].tobytes()]})
-
-
-def common_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per bucket, in a fixed number of bytes: whether its pairs together reach ``min_count``."""
+            found += [bucket.astype(np.int32) for _, bucket in _phrases(raw, starts, ends, follows)]
+            held += sum(map(len, found[-LONGEST:]))
+            if held > HELD:
+                yield from _chunks(found)
+                found, held = [], 0
+    if held:
+        yield from _chunks(found)
+
+
+def common_buckets(docs: DataFrame, min_count: int) -> np.ndarray:
+    """One bit per bucket, in a fixed number of bytes: whether what fell into it reaches ``min_count``."""
     least = min(min_count, FULL)
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +97,7 @@ def common_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
                 total[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint8)
         yield pa.RecordBatch.from_pydict({"chunk": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(total >= least).tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count_pairs, "chunk int, places binary, counts binary")
+    counted = docs.select("text").mapInArrow(fill_buckets, "chunk int, places binary, counts binary")
     out = np.zeros((1 << (BUCKET_BITS - CHUNK_BITS), 1 << (CHUNK_BITS - 3)), np.uint8)
     for chunk, bits in counted.groupBy("chunk").applyInArrow(add, "chunk int, bits binary").collect():
         out[chunk] = np.frombuffer(bits, np.uint8)
@@ -91,36 +105,36 @@ def common_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
 
 
 def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
-    """(lang, w1..w4, n): the longest windows of each task's texts and how often they occur, null after their end."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_pairs(docs, min_count))
+    """(lang, w1..w4, n): the longest windows and how often they occur, null after their end."""
+    shared = docs.sparkSession.sparkContext.broadcast(common_buckets(docs, min_count))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE):
                 raw, starts, ends, row, follows = _words(texts)
-                bucket = _buckets(raw, starts, ends, follows)
-                follows[follows] = (shared.value[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1 == 1
                 offsets = np.append(0, np.cumsum(ends - starts))
                 words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[CLASSES[raw] == WORD])])
                 words = words.dictionary_encode()
                 langs = batch["lang"].slice(first, len(texts)).dictionary_encode()
                 first += len(texts)
-                leads, goes_on = [words.indices.to_numpy()], np.ones(len(starts), bool)
-                for k in range(1, LONGEST):
-                    goes_on[: len(goes_on) - k + 1] &= follows[k - 1 :]
-                    goes_on[len(goes_on) - k + 1 :] = False
-                    lead = np.full(len(starts), -1, np.int32)
-                    places = np.flatnonzero(goes_on)
-                    lead[places] = leads[0][places + k]
-                    leads.append(lead)
+                ids, leads, goes_on = words.indices.to_numpy(), [], np.ones(len(starts), bool)
+                for k, (place, bucket) in enumerate(_phrases(raw, starts, ends, follows)):
+                    common = (shared.value[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1 == 1
+                    place = place[common & goes_on[place]]
+                    goes_on = np.zeros(len(starts), bool)
+                    goes_on[place] = True
+                    leads.append(np.full(len(starts), -1, np.int32))
+                    leads[k][place] = ids[place + k]
                 table = pa.table([langs.indices.take(pa.array(row)), *leads], ["lang", *WINDOW])
                 table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
                 column = lambda name, values: values.take(pc.if_else(pc.less(table[name], 0), None, table[name])).cast(pa.string()).combine_chunks()
-                yield pa.RecordBatch.from_arrays([column("lang", langs.dictionary), *(column(name, words.dictionary) for name in WINDOW),
-                                                  table["count_all"].combine_chunks()], ["lang", *WINDOW, "n"])
+                window = pc.binary_join_element_wise(*(column(name, words.dictionary) for name in WINDOW), " ", null_handling="skip")
+                yield pa.RecordBatch.from_arrays([column("lang", langs.dictionary), window, table["count_all"].combine_chunks()], ["lang", "window", "n"])
 
-    return docs.mapInArrow(count, f"lang string, {', '.join(f'{name} string' for name in WINDOW)}, n long")
+    counted = docs.mapInArrow(count, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = F.split("window", " ")
+    return counted.select("lang", *(F.nullif(F.get(words, F.lit(k)), F.lit("")).alias(name) for k, name in enumerate(WINDOW)), "n")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int) -> DataFrame:
