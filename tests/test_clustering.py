@@ -21,6 +21,7 @@ CASES = [
     ("category_correlation", P.category_correlation, O.CATEGORY_CORRELATION_SQL),
     ("correlation_distance", P.correlation_distance, O.CORRELATION_DISTANCE_SQL),
     ("profile_distance", P.profile_distance, O.PROFILE_DISTANCE_SQL),
+    ("cluster_map_suggestions", P.cluster_map_suggestions, O.CLUSTER_MAP_SUGGESTIONS_SQL),
 ]
 
 

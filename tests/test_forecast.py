@@ -20,6 +20,7 @@ CASES = [
     ("cluster_future_weeks", FC.cluster_future_weeks, O.CLUSTER_FUTURE_WEEKS_SQL),
     ("cluster_decomposition", FC.cluster_decomposition, O.CLUSTER_DECOMPOSITION_SQL),
     ("category_decomposition", FC.category_decomposition, O.CATEGORY_DECOMPOSITION_SQL),
+    ("unusual_category_weeks", FC.unusual_category_weeks, O.UNUSUAL_CATEGORY_WEEKS_SQL),
     ("article_gap_filled_weeks", FC.article_gap_filled_weeks, O.ARTICLE_GAP_FILLED_WEEKS_SQL),
     ("article_decomposition", FC.article_decomposition, O.ARTICLE_DECOMPOSITION_SQL),
 ]

@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 from weekcast.plans import refresh as R
 from weekcast.plans import refresh_oracle as O
 from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table, saved_table
+from weekcast.sinks.versions import Versions
 from weekcast.sources.demand import read_cluster_map, read_demand
 
 
@@ -88,3 +89,37 @@ def test_a_gap_keeps_the_published_curve(spark, sf_small, tmp_path):
     assert [r.table for r in failures] == ["seasonality_total"] and "consecutive" in failures[0].reason
     for table in ("seasonality_total", "seasonality_cluster"):
         spark.sql(f"DROP TABLE {table}")
+
+
+def rows_by_key(df):
+    return {(r.table, r.cluster, r.begin_of_week): float(r.value) for r in df.collect()}
+
+
+def test_runs_from_stored_sums_equal_full_runs(spark, sf_small, tmp_path):
+    demand, mapping = read_demand(spark, sf_small), read_cluster_map(spark, sf_small)
+    versions, full = Versions(spark, str(tmp_path / "sums")), Versions(spark, str(tmp_path / "full"))
+    dates = [dt.date(2023, 7, 5), dt.date(2024, 7, 3)]
+    for date in [*dates, dates[1]]:  # the last run is repeated
+        R.refresh_from_loads(spark, versions, demand, mapping, date)
+    wanted = R.refresh_on_dates(spark, full, [(date, demand, mapping) for date in dates])
+    for number, date in enumerate(dates, 1):
+        found = rows_by_key(R.in_one_table(spark, versions.read(number)))
+        assert found == pytest.approx(rows_by_key(wanted.where(F.col("run_date") == F.lit(date)))) and len(found) > 700
+    read = {r.run_date: r.rows for r in saved_table(spark, "weekly_sums_by_run", versions.root).groupBy("run_date").agg(F.sum("rows").alias("rows")).collect()}
+    assert list(read) == dates and sum(read.values()) == R.known_on(demand, dates[1]).count() > read[dates[1]] > 0
+
+
+def test_readers_see_whole_versions(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    assert versions.current() is None and versions.read() == {}
+    assert versions.publish({"a": spark.range(1), "b": spark.range(2)}) == 1
+    fails = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        versions.publish({"a": spark.range(5), "b": fails})
+    assert versions.current() == 1 and {t: df.count() for t, df in versions.read().items()} == {"a": 1, "b": 2}
+    assert versions.publish({"a": spark.range(5)}) == 2 and list(versions.read()) == ["a"]
+    versions.withdraw(2)
+    assert versions.current() == 1 and versions.read(2)["a"].count() == 5
+    assert versions.publish({"b": spark.range(7)}) == 3 and versions.current() == 3
+    with pytest.raises(ValueError, match="no version 9"):
+        versions.withdraw(9)

@@ -8,8 +8,10 @@ order and a later match overwrites an earlier one.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,17 @@ def relabel_category(key: Column, rules: Rules = DEFAULT_RELABEL_RULES) -> Colum
     for keywords, label in rules:
         expr = F.when(_matches(low, keywords), F.lit(label)).otherwise(expr)
     return expr
+
+
+def plain_text(text: Column) -> Column:
+    """The text in composed Unicode form, lower-cased and without white space, for comparing names people typed.
+
+    Spark has no function for Unicode forms, so this runs in Python: use it on distinct names, not on sales rows.
+    """
+
+    @F.arrow_udf("string")
+    def plain(names: pa.Array) -> pa.Array:
+        return pa.array([None if name is None else "".join(unicodedata.normalize("NFC", name).lower().split()) for name in names.to_pylist()],
+                        pa.string())
+
+    return plain(text)

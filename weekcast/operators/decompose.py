@@ -85,3 +85,19 @@ def seasonal_decompose(
     pos = pos.withColumn("seasonal", F.col("_p") - F.col("_pm"))
     pos = pos.withColumn("resid", y - F.col("trend") - F.col("seasonal"))
     return pos.drop("_ma", "_fs", "_fi", "_bs", "_bi", "_p", "_pc", "_pm")
+
+
+#: Times the median of absolute values that equals the standard deviation of normal ones.
+MEDIAN_TO_DEVIATION = 1.4826
+
+
+def unusual_rows(decomposed: DataFrame, keys: Sequence[str], limit: float = 3.0, least_spread: float = 1e-9) -> DataFrame:
+    """Rows whose residual is over ``limit`` spreads of its series, with ``expected`` and ``score``.
+
+    A series' spread comes from the median of its absolute residuals, which a few
+    unusual weeks don't move, as they would a standard deviation.  Series that
+    follow their trend and season exactly have no spread and give no rows.
+    """
+    spread = MEDIAN_TO_DEVIATION * F.median(F.abs("resid")).over(Window.partitionBy(*keys))
+    scored = decomposed.withColumn("_spread", spread).where((F.col("_spread") >= least_spread) & (F.abs("resid") > limit * F.col("_spread")))
+    return scored.withColumn("expected", F.col("trend") + F.col("seasonal")).withColumn("score", F.col("resid") / F.col("_spread")).drop("_spread")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules
+from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules, plain_text, relabel_category, relabel_rule
 from weekcast.functions.measures import finite_log_rate
 from weekcast.operators import clustering as CL
 from weekcast.plans.categories import CLUSTERING_HISTORY_FROM, completed_category_weeks, static_mapping
@@ -27,7 +27,7 @@ CUT_RANGE = list(range(2, 13))
 def log_rates(demand: DataFrame, as_of, since: dt.date = CLUSTERING_HISTORY_FROM,
               rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
     """Finite ``ln(1 + S/N)`` per category and completed week since ``since`` (any weekday)."""
-    cw = completed_category_weeks(demand, as_of, since, rules)
+    cw = completed_category_weeks(demand, as_of, since, rules, measures=("qty_capped", "num_instock_items"))
     return cw.select("category_level", "begin_of_week",
                      finite_log_rate("qty_capped", "num_instock_items").alias("log_rate"))
 
@@ -76,6 +76,37 @@ def learn_clusters(spark: SparkSession, demand: DataFrame, as_of, k: int = CLUST
     return cut.select("category_level", "cluster")
 
 
+def suggest_clusters(category_weeks: DataFrame, cluster_map: DataFrame, since: dt.date = CLUSTERING_HISTORY_FROM,
+                     rules: Rules = DEFAULT_RELABEL_RULES) -> DataFrame:
+    """A cluster for every category of ``category_weeks`` that ``cluster_map`` misses, and its ``basis``.
+
+    ``text``: a map entry equals the category, or the label of the rule it meets, but
+    for case, white space and Unicode form.  ``pattern``: the cluster whose mapped
+    categories move most like it, by mean correlation since ``since``, given as
+    ``similarity``.  A category that has neither keeps a null cluster.
+    """
+    checkpoint_dir(category_weeks.sparkSession)
+    weeks = category_weeks.checkpoint()  # categories x weeks, and read three times
+    entries = cluster_map.select("category_level", "cluster")
+    missed = weeks.select("category_level").distinct().join(entries, "category_level", "left_anti").withColumn("plain", plain_text(F.col("category_level")))
+    label = F.when(relabel_rule(F.col("plain"), rules) > 0, relabel_category(F.col("plain"), rules)).otherwise(F.col("category_level"))
+    by_text = entries.withColumn("name", plain_text(F.col("category_level"))).groupBy("name").agg(
+        F.min_by("cluster", "category_level").alias("by_text"))
+    missed = missed.select("category_level", plain_text(label).alias("name")).join(by_text, "name", "left")
+
+    rates = weeks.where(F.col("begin_of_week") >= F.lit(since)).select(
+        "category_level", "begin_of_week", finite_log_rate("qty_capped", "num_instock_items").alias("log_rate"))
+    alike = CL.correlation_pairs(kept_panel(CL.dense_panel(rates))).toDF("category_level", "other", "r")
+    mapped = static_mapping(weeks, entries).toDF("other", "cluster")
+    likeness = alike.join(mapped, "other").groupBy("category_level", "cluster").agg(F.avg("r").alias("r"))
+    best = likeness.groupBy("category_level").agg(F.min_by(F.struct("cluster", "r"), F.struct(-F.round("r", 9), "cluster")).alias("best"))
+
+    text, pattern = F.col("by_text").isNotNull(), F.col("best").isNotNull()
+    return missed.join(best, "category_level", "left").select(
+        "category_level", F.coalesce("by_text", "best.cluster").alias("cluster"),
+        F.when(text, F.lit("text")).when(pattern, F.lit("pattern")).alias("basis"), F.when(~text, F.col("best.r")).alias("similarity"))
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -138,6 +169,11 @@ def cluster_map_agreement(spark: SparkSession, folder: str) -> DataFrame:
         "category_level", "learned_cluster", "static_cluster", "same_group_share")
 
 
+def cluster_map_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A cluster for every observed category that the static map misses, so that its sales can rejoin the forecast."""
+    return suggest_clusters(completed_category_weeks(read_demand(spark, folder), SNAPSHOT_DATE), read_cluster_map(spark, folder))
+
+
 def cluster_forecast_learned(spark: SparkSession, folder: str) -> DataFrame:
     """Output B on learned clusters: the mapping is learned first, then each cluster is forecast."""
     from weekcast.plans.forecast import compute_cluster_forecast

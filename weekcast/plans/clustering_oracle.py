@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the clustering panel, correlations and distances."""
 
-from weekcast.plans.categories_oracle import _CAT
+from weekcast.plans.categories_oracle import _CAT, STATIC_CLUSTER_MAP_SQL, UNMAPPED_CATEGORIES_SQL
 
 _PANEL = f"""WITH completed AS (
   SELECT *, {_CAT} AS category_level FROM demand_weeks
@@ -56,3 +56,32 @@ PROFILE_DISTANCE_SQL = _PANEL + """
 SELECT a.category_a, b.category_a AS category_b, sqrt(sum((a.d - b.d) * (a.d - b.d))) AS e
 FROM dist a JOIN dist b ON a.category_b = b.category_b
 GROUP BY 1, 2"""
+
+
+def _plain(text: str) -> str:
+    return f"regexp_replace(lower(nfc_normalize({text})), '\\s', '', 'g')"
+
+
+CLUSTER_MAP_SUGGESTIONS_SQL = f"""WITH missed AS (
+  SELECT category_level, {_plain('category_level')} AS p FROM ({UNMAPPED_CATEGORIES_SQL})
+), labelled AS (
+  SELECT category_level, CASE
+    WHEN contains(p, 'sonnen') THEN 'Sonnenpflege'
+    WHEN contains(p, 'nischenpflege') OR contains(p, 'detox') OR contains(p, 'anti-aging') THEN 'Pflege_Gesichtspflege'
+    WHEN contains(p, 'wimpern') THEN 'Pflege_Augenpflege'
+    WHEN contains(p, 'accessoire') OR contains(p, 'zubehör') THEN 'Accessoire'
+    ELSE category_level END AS label
+  FROM missed
+), by_text AS (
+  SELECT l.category_level, arg_min(m.cluster, m.category_level) AS cluster
+  FROM labelled l JOIN cluster_map m ON {_plain('l.label')} = {_plain('m.category_level')} GROUP BY 1
+), likeness AS (
+  SELECT c.category_a AS category_level, s.cluster, avg(c.r) AS r
+  FROM ({CATEGORY_CORRELATION_SQL}) c JOIN ({STATIC_CLUSTER_MAP_SQL}) s ON s.category_level = c.category_b GROUP BY 1, 2
+), best AS (
+  SELECT * FROM likeness QUALIFY row_number() OVER (PARTITION BY category_level ORDER BY round(r, 9) DESC, cluster) = 1
+)
+SELECT m.category_level, coalesce(t.cluster, b.cluster) AS cluster,
+       CASE WHEN t.cluster IS NOT NULL THEN 'text' WHEN b.cluster IS NOT NULL THEN 'pattern' END AS basis,
+       CASE WHEN t.cluster IS NULL THEN b.r END AS similarity
+FROM missed m LEFT JOIN by_text t USING (category_level) LEFT JOIN best b USING (category_level)"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules
 from weekcast.functions.dates import is_monday
 from weekcast.functions.measures import zero_aware_log_rate
-from weekcast.operators.decompose import seasonal_decompose
+from weekcast.operators.decompose import seasonal_decompose, unusual_rows
 from weekcast.operators.holt_winters import fit_holt_winters, fitted_rows, forecast_rows, history_and_forecast
 from weekcast.operators.series import fill_week_gaps, future_weeks, series_flags
 from weekcast.operators.weekly import cluster_week_totals, sum_or_zero
@@ -220,6 +220,12 @@ def category_decomposition(spark: SparkSession, folder: str) -> DataFrame:
         "category_level", "begin_of_week", "y", "trend", "seasonal", "resid")
 
 
+def unusual_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a category's sales per in-stock item broke from its trend and season."""
+    return unusual_rows(category_decomposition(spark, folder), ["category_level"]).select(
+        "category_level", "begin_of_week", "y", "expected", "score")
+
+
 def _category_flagged(spark: SparkSession, folder: str) -> DataFrame:
     rows = category_monday_series(read_demand(spark, folder), since=FORECAST_HISTORY_FROM, as_of=SNAPSHOT_DATE)
     ser = rows.withColumn("y", zero_aware_log_rate("qty_capped", "num_instock_items"))

@@ -93,6 +93,12 @@ CATEGORY_DECOMPOSITION_SQL = f"""WITH {_COMPLETED}, cw AS (
 )""" + _decomposition("category_level") + """
 SELECT category_level, begin_of_week, y, trend, seasonal, resid FROM dec"""
 
+UNUSUAL_CATEGORY_WEEKS_SQL = f"""WITH d AS ({CATEGORY_DECOMPOSITION_SQL}), s AS (
+  SELECT *, 1.4826 * median(abs(resid)) OVER (PARTITION BY category_level) AS spread FROM d
+)
+SELECT category_level, begin_of_week, y, trend + seasonal AS expected, resid / spread AS score
+FROM s WHERE spread >= 1e-9 AND abs(resid) > 3 * spread"""
+
 _ARTICLE_FILLED = """WITH aw AS (
   SELECT article_id, begin_of_week, coalesce(sum(qty_capped), 0) AS qty_capped,
          coalesce(sum(num_instock_items), 0) AS num_instock_items
