@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.spans import replace_spans
-from weekcast.llm.text import byte_classes, lower_ascii, read_table, run_hashes, runs, slices, utf8
+from weekcast.llm.text import beside, byte_classes, lower_ascii, read_table, restored, run_hashes, runs, slices, utf8
 
 WORD_BYTES = byte_classes("0123456789abcdefghijklmnopqrstuvwxyz")
 HIT = "array<struct<first_word:long,end_word:long,start:long,end:long>>"
@@ -167,13 +167,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, what: str = "doc
     ``what`` is ``documents``, to drop every document that holds a passage, or
     ``spans``, to cut the passages out of the text and keep the rest.
     """
-    found = find_contamination(docs, benchmark, width)
+    found = find_contamination(beside(docs), benchmark, width)
     if what == "documents":
-        return found.where(F.size("hits") == 0).select(*docs.columns)
+        return restored(found.where(F.size("hits") == 0), docs)
     if what != "spans":
         raise ValueError("what is 'documents' or 'spans'")
     text = F.when(F.size("hits") > 0, replace_spans(F.col("text"), F.col("hits"), "")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    return restored(found, docs, text)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,13 @@ are column expressions; only the cut-off of each band reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.llm.spans import find_all, replace_spans
-from weekcast.llm.text import read_table
+from weekcast.llm.text import beside, read_table, restored
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -44,20 +46,33 @@ STEPS, LAST = 20, 400
 SPANS = "array<struct<start:long,kind:int,end:long>>"
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out a single time, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _tail(z: Column) -> Column:
     """P(|Z| > z) of the standard normal, by the approximation of Abramowitz and Stegun 7.1.26."""
-    x = F.abs(z) / F.lit(2**0.5)
-    t = 1 / (1 + 0.3275911 * x)
-    series = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-    return series * F.exp(-x * x)
+    def tail(x: Column) -> Column:
+        t = 1 / (1 + 0.3275911 * x)
+        series = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+        return series * F.exp(-x * x)
+
+    return _once(F.abs(z) / F.lit(2**0.5), tail)
 
 
 def _battery(string: Column, alphabet: str) -> Column:
     """The p-value of the hypothesis that the string was drawn uniformly from the alphabet."""
-    size, length = len(alphabet), F.length(string)
-    places = F.transform(F.sequence(F.lit(1), length), lambda i: F.position(F.substring(string, i, F.lit(1)), F.lit(alphabet)) - 1)
-    same = F.aggregate(F.sequence(F.lit(1), length), F.lit(0.0), lambda s, i: s + length - F.length(
-        F.replace(string, F.substring(string, i, F.lit(1)), F.lit(""))))
+    characters = F.split(string, "")
+    counts = F.transform(F.array_distinct(characters), lambda c: F.length(string) - F.length(F.replace(string, c, F.lit(""))))
+    same = F.aggregate(counts, F.lit(0.0), lambda s, n: s + n.cast("double") * n)
+    places = F.transform(characters, lambda c: F.position(c, F.lit(alphabet)) - 1)
+    return _once(places, lambda places: _tests(places, same, len(alphabet)))
+
+
+def _tests(places: Column, same: Column, size: int) -> Column:
+    """The p-value from the characters' places in an alphabet of ``size`` and the sum of their squared counts."""
+    length = F.size(places)
     uniform = (same * size / length - length - (size - 1)) / F.sqrt(2.0 * (size - 1) * (length - 1) / length)
     pairs = F.zip_with(F.slice(places, F.lit(1), length - 1), F.slice(places, F.lit(2), length - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -65,14 +80,13 @@ def _battery(string: Column, alphabet: str) -> Column:
     run = (turns - (length - 1) / 2) / F.sqrt((length - 1) / 4)
     middle, spread = (size - 1) / 2, (size**2 - 1) / 12
     serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p.a - middle) * (p.b - middle)) / spread / F.sqrt(length - 1)
-    upper = F.when(uniform > 0, _tail(uniform) / 2).otherwise(F.lit(0.5))
+    upper = _once(uniform, lambda z: F.when(z > 0, _tail(z) / 2).otherwise(F.lit(0.5)))
     return F.least(3 * F.least(upper, _tail(run), _tail(serial)), F.lit(1.0))
 
 
 def _judged(text: Column) -> Column:
     """Long encoded strings of the text: place, band (encoding and length) and step of the p-value."""
-    def judge(found: Column) -> Column:
-        string = F.translate(found.text, "-_", "+/")
+    def judge(found: Column, string: Column) -> Column:
         code, p = F.lit(None).cast("int"), F.lit(None).cast("double")
         for k, (alphabet, form) in reversed(list(enumerate(ENCODINGS.values()))):
             fits = string.rlike(form)
@@ -82,7 +96,7 @@ def _judged(text: Column) -> Column:
         step = F.least(F.floor(-F.log10(F.greatest(p, F.lit(1e-300))) * STEPS), F.lit(LAST))
         return F.struct(found.start.alias("start"), found.end.alias("end"), band.cast("int").alias("band"), step.cast("int").alias("step"))
 
-    return F.filter(F.transform(find_all(text, ENCODED), judge), lambda x: x.band.isNotNull())
+    return F.filter(F.transform(find_all(text, ENCODED), lambda x: _once(F.translate(x.text, "-_", "+/"), lambda s: judge(x, s))), lambda x: x.band.isNotNull())
 
 
 def ordinary_from(docs: DataFrame, miss_rate: float) -> dict[int, int]:
@@ -120,9 +134,9 @@ def with_secrets(docs: DataFrame, miss_rate: float = 0.01) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, by: str = "[SECRET]", miss_rate: float = 0.01) -> DataFrame:
     """The documents, in the columns of ``docs``, with every secret in ``text`` replaced."""
-    found = with_secrets(docs, miss_rate)
+    found = with_secrets(beside(docs), miss_rate)
     text = F.when(F.size("secrets") > 0, replace_spans(F.col("text"), F.col("secrets"), by)).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    return restored(found, docs, text)
 
 
 def _listed(secrets: Column) -> Column:

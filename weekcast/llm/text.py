@@ -12,7 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SPACE, WORD, MARK = 0, 1, 2
 #: Bytes whose powers are held at once while hashing.
@@ -26,6 +27,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def beside(docs: DataFrame) -> DataFrame:
+    """``text`` with the whole row beside it as ``row``, so that columns an operator adds don't meet the caller's."""
+    return docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+
+
+def restored(found: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The rows of ``beside(docs)`` that are left, in the columns of ``docs``, with ``text`` as given."""
+    return found.select(*(text.alias(name) if name == "text" and text is not None else F.col(f"row.`{name}`").alias(name) for name in docs.columns))
+
+
 def byte_classes(words: str, marks: bool = False) -> np.ndarray:
     """Class of each byte value: the given ASCII characters and all non-ASCII bytes are word bytes.
 
