@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm import decontamination, pieces, quality, secrets, simhash
-from weekcast.llm.text import read_table
+from weekcast.llm.text import beside, read_table, restored
 from weekcast.session import checkpoint_dir
 
 
@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = read_table(spark, sf_dir, "labels").where(~quality.is_held_out())
     model = quality.fit(read_table(spark, sf_dir, "documents"), labels)
-    return quality.with_quality(docs, model).where("score >= 0.7").select(*docs.columns)
+    return restored(quality.with_quality(beside(docs), model).where("score >= 0.7"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
