@@ -59,15 +59,30 @@ SENTENCES = {
     "documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
     "software without specific prior written permission": "bsd-names",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd-advertising",
     "you may not use this file except in compliance with the license": "apache-use",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
     "free software foundation either version 3 of the license or at your option any later version": "gpl3-grant",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
     "free software foundation either version 2 of the license or at your option any later version": "gpl2-grant",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    "apache license version 2 0 january 2004": "apache2-title",
+    "gnu general public license version 3 29 june 2007": "gpl3-title",
+    "gnu general public license version 2 june 1991": "gpl2-title",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl3-title",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl2-title",
+    "gnu affero general public license version 3 19 november 2007": "agpl3-title",
+    "mozilla public license version 2 0": "mpl2-title",
+}
+#: Wordings of a sentence above that name an organisation, in plain form, as a pattern.
+VARIANTS = {
+    r"(?:neither the names? of (?:[^ \n]+ ){1,20}?nor the names? of (?:[^ \n]+ ){1,6}?may|the names? of (?:[^ \n]+ ){1,20}?may not) be used to endorse or "
+    r"promote products derived from this software without (?:specific )?prior written permission": "neither the name of the copyright holder nor the names "
+    "of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
 }
 #: Sequences of sentence identifiers that state a licence, the most specific first.
 RULES = [
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -77,6 +92,9 @@ RULES = [
     ("GPL-3.0-or-later", ("gpl3-grant",)),
     ("GPL-2.0-or-later", ("gpl2-grant",)),
     ("Unlicense", ("unlicense-grant",)),
+    *((spdx, (title,)) for title, spdx in (("apache2-title", "Apache-2.0"), ("gpl3-title", "GPL-3.0-only"), ("gpl2-title", "GPL-2.0-only"),
+                                           ("lgpl3-title", "LGPL-3.0-only"), ("lgpl2-title", "LGPL-2.1-only"), ("agpl3-title", "AGPL-3.0-only"),
+                                           ("mpl2-title", "MPL-2.0"))),
     *((spdx, (f"under-{spdx}",)) for spdx in sorted({*IDS.values(), *NAMES.values()})),
 ]
 #: The many openings of a notice.
@@ -102,8 +120,10 @@ NAMED = f"(?:{GNU_NAME}|{CREATIVE_NAME}|{any_of([*NAMES, *(i for i in IDS if i[-
 NOTICE = f"{OPENING}{NAMED}(?:(?: and or| and| or)(?: the)? {NAMED})*(?: the license| which (?:is available|accompanies)[^\\n]*)?"
 #: A tag holds an expression of identifiers, maybe with exceptions.
 TAG = f"spdx license identifier {any_of(IDS)}(?:(?: and| or)? {any_of(IDS)}| with [^\\n]*)*"
+#: A line of a file's header or of a package's description.
+LABEL = f"licen[sc]e {any_of({*IDS, *NAMES})}"
 #: All known sentences in a plain text, whose lines end where a line or sentence did.
-KNOWN = f"(?dm)^(?:{'|'.join([TAG, NOTICE, *sorted(SENTENCES, key=len, reverse=True)])})(?= ?$)".replace(" ", r"\s")
+KNOWN = f"(?dm)^(?:{'|'.join([TAG, LABEL, *VARIANTS, NOTICE, *sorted(SENTENCES, key=len, reverse=True)])})(?= ?$)".replace(" ", r"\s")
 #: Every known sentence has one of these words, so other texts needn't be searched.
 HINT = "(?i)under|license|subject to the terms|permission|redistribution|software"
 
@@ -125,6 +145,8 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     texts, names = (F.create_map(*[F.lit(x) for pair in known.items() for x in pair]) for known in (SENTENCES, IDS | NAMES))
 
     def identifiers(sentence: Column) -> Column:
+        for wording, known in VARIANTS.items():
+            sentence = F.regexp_replace(sentence, f"^(?:{wording})$", known)
         short = sentence
         for wording, shorter in SHORTER:
             short = F.regexp_replace(short, wording, shorter)

@@ -35,14 +35,17 @@ from weekcast.session import checkpoint_dir
 
 #: Comments, elements whose content isn't markup, tags (also cut off at the end), and text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|noscript|iframe|svg|math|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<[!?/a-z](?:"[^"]*"|'[^']*'|[^'">])*(?:>|\Z)|<[!?/a-z][^>]*>?|[^<]+|<""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|noscript|iframe|svg|annotation(?:-xml)?|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<[!?/a-z](?:=\s*(?:"[^"]*"|'[^']*')?|[^=>])*+>?|[^<]+|<""", re.S | re.I)  # only a quote after = holds a value
 NAME = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are words in a line; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rb rp rt ruby s samp small span strike strong sub "
-                   "sup time tt u var".split())
+                   "sup time tt u var math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mspace".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper than this belong to the one around them.
+DEEPEST = 200
 #: Elements that a new one of the given kinds ends without a closing tag.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
@@ -111,12 +114,22 @@ def read_tag(source: str) -> Tag | None:
 
 
 def walk(source: str):
-    """Yields ("open", tag), ("close", tag), ("text", text) and ("gap", None) of a page, every element closed."""
+    """Yields ("open", tag), ("close", tag), ("text", text) and ("gap", None) of a page, every element closed.
+
+    Elements deeper than ``DEEPEST`` only leave the gaps between their blocks.
+    """
     stack: list[Tag] = []
 
+    def edge(kind: str, tag: Tag):
+        if len(stack) < DEEPEST:
+            yield kind, tag
+        elif tag.name not in INLINE:
+            yield "gap", None
+
     def close(depth: int):
         while len(stack) > depth:
-            yield "close", stack.pop()
+            tag = stack.pop()
+            yield from edge("close", tag)
 
     for match in TOKEN.finditer(source):
         token = match[0]
@@ -143,8 +156,8 @@ def walk(source: str):
                     break
                 if stack[k].name not in INLINE:
                     break
+            yield from edge("open", tag)
             stack.append(tag)
-            yield "open", tag
     yield from close(0)
 
 
@@ -317,13 +330,23 @@ def article_text(source: str, place: Place | None) -> str:
     """The text of the article of a page: that at ``place``, or where the page's own wrapper sees it if there is no such element."""
     place = place or main_place(page_wrapper(source))
     blocks, words, there = [], [], place.path == ""
+    headings, parent = [], ""  # constant headings that stay if other text follows in their element
     state = [("", False, there)]  # path, aside, within the article
 
     def end_block():
+        nonlocal headings, parent
         text = block_text(words)
         words.clear()
-        if text and not (place.constant and (state[-1][0], digest(text)) in place.constant):
-            blocks.append(text)
+        if not text:
+            return
+        above, _, element = state[-1][0].rpartition("/")
+        if not (place.constant and (state[-1][0], digest(text)) in place.constant):
+            blocks.extend([*headings, text] if state[-1][0].startswith(parent) else [text])
+            headings = []
+        elif element.split(".")[0] in HEADINGS:
+            headings, parent = [*headings, text] if above == parent else [text], above
+        else:
+            headings = []
 
     for kind, what in walk(source):
         if kind == "text":
