@@ -43,6 +43,7 @@ def test_collocations_match_a_plain_count(spark):
     said = ["New York City", "new york", "é über zwei drei", "a a a a a", "\tx\t y", "one. two", "l\r\nm n", "   z", "the"]
     rows = [(rng.choice(["en", "de", None, "und"]), rng.choice([" ", "; ", "\n"]).join(rng.choice(said) for _ in range(rng.randrange(30)))) for _ in range(120)]
     rows += [("en", None), (None, ""), ("fr", "?!"), ("en", " \t")] + [("es", "same words here")] * 9
+    rows += [(lang, f"rare{k}") for k, lang in enumerate(["en", "de", "it"] * 3)]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "lang string, text string, phrase string, n int").repartition(5)
     for least, covered, top in [(8, 80, 2000), (3, 50, 7)]:
         found = [tuple(r) for r in collocations(docs, least, covered, top).orderBy("lang", "rank").collect()]

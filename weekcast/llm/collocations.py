@@ -129,7 +129,8 @@ def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
                 table = pa.table([langs.indices.take(pa.array(row)), *leads], ["lang", *WINDOW])
                 table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
                 column = lambda name, values: values.take(pc.if_else(pc.less(table[name], 0), None, table[name])).cast(pa.string()).combine_chunks()
-                window = pc.binary_join_element_wise(*(column(name, words.dictionary) for name in WINDOW), " ", null_handling="skip")
+                first_word, *others = (column(name, words.dictionary) for name in WINDOW)
+                window = pc.binary_join_element_wise(first_word.fill_null(""), *others, " ", null_handling="skip")  # rows of nulls alone would go
                 yield pa.RecordBatch.from_arrays([column("lang", langs.dictionary), window, table["count_all"].combine_chunks()], ["lang", "window", "n"])
 
     counted = docs.mapInArrow(count, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
