@@ -85,7 +85,9 @@ def test_latest_versions_any_batches(spark, sf_small, load_files, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     feed = _feed_dir(tmp_path, load_files)
     S.latest_version_updates(S.read_feed_stream(spark, feed, max_files_per_trigger=1), sink, ckpt)
-    got = S.read_sink(spark, sink, DEMAND_SCHEMA)
+    (tmp_path / "sink" / "batch_id=77").mkdir()  # a batch that stopped before its end
+    read_demand(spark, sf_small).limit(5).write.parquet(f"{sink}/batch_id=77/part")
+    got = S.current_versions(spark, sink)
     want = Q.latest_versions(read_demand(spark, sf_small))
     cols = list(want.columns)
     assert _sorted(got, cols) == _sorted(want, cols)
@@ -121,3 +123,11 @@ def test_a_folder_of_part_files_streams_like_one_file_and_resumes(spark, sf_smal
     one, parts = S.stream_demand_quarantine(spark, sf_small).count(), S.stream_demand_quarantine(spark, str(tmp_path)).count()
     assert one == parts == read_demand(spark, sf_small).where(F.weekday("begin_of_week") == 0).count()
     assert S.stream_demand_quarantine(spark, str(tmp_path)).count() == parts
+
+
+def test_a_replaced_feed_gives_its_own_result(spark, sf_small, tmp_path):
+    for year in (2022, 2023):
+        own = read_demand(spark, sf_small).where(F.year("loaded_at") == year)
+        own.coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "demand_weeks.parquet"))
+        assert S.stream_latest_versions(spark, str(tmp_path)).count() == Q.latest_versions(own).count()
+        assert S.stream_demand_quarantine(spark, str(tmp_path)).count() == own.where(F.weekday("begin_of_week") == 0).count()

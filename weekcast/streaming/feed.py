@@ -14,25 +14,29 @@ executor) rewrites exactly what it wrote before:
   quarantine with its reason; each batch writes into its own ``batch_id``
   partition with overwrite, so a replay writes no row twice.
 * ``latest_versions``: each batch is merged into a table of one current row per
-  (article, week), partitioned by week; only touched weeks are rewritten.  The
-  greatest version wins, so batch boundaries and replays don't matter.
+  (article, week).  It writes the weeks it touches anew, beside the older ones, and
+  readers take each week from the last whole batch that has it, so a stop at any
+  point loses no row.  The greatest version wins, so batch boundaries and replays
+  don't matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import sys
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules, category_key, relabel_category
 from weekcast.operators.weekly import MEASURES
 from weekcast.plans.quality import latest_versions
 from weekcast.plans.total import compute_total_seasonality
 from weekcast.session import checkpoint_dir
-from weekcast.sinks.tables import table_location
+from weekcast.sinks.tables import save_table, saved_table, table_location
 from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, completed_weeks, quarantine_reason, table_path
 
 
@@ -105,25 +109,36 @@ def quarantine(stream: DataFrame, clean_sink: str, quarantine_sink: str, checkpo
 
 
 def latest_version_updates(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Merge each batch into the keyed table ``sink``: one current row per (article, week).
-
-    The table is partitioned by week, and only the weeks that a batch touches are
-    rewritten.  The greatest version wins, so a batch merged twice changes nothing.
-    """
+    """Merge each batch into the keyed table ``sink``, which ``current_versions`` reads: one current row per (article, week)."""
     columns = [f.name for f in DEMAND_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         week = F.col("begin_of_week")
         touched = batch.select(week.alias("_week")).distinct()
-        held = read_sink(batch.sparkSession, sink, DEMAND_SCHEMA).join(touched, week.eqNullSafe(F.col("_week")), "left_semi")
-        merged = latest_versions(batch.select(*columns).unionByName(held)).checkpoint()
-        merged.repartition("begin_of_week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "begin_of_week").parquet(sink)
+        held = current_versions(batch.sparkSession, sink, batch_id).join(touched, week.eqNullSafe(F.col("_week")), "left_semi")
+        latest_versions(batch.select(*columns).unionByName(held)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     checkpoint_dir(stream.sparkSession)
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def current_versions(spark: SparkSession, sink: str, before: int = sys.maxsize) -> DataFrame:
+    """The table that ``latest_version_updates`` keeps, as it was before a batch: each week from the last batch that has it."""
+    batches = [int(done.getPath().getParent().getName().split("=")[1]) for done in _files(spark, f"{sink}/batch_id=*/_SUCCESS")]
+    paths = [f"{sink}/batch_id={batch}" for batch in batches if batch < before]
+    if not paths:
+        return spark.createDataFrame([], DEMAND_SCHEMA)
+    rows = spark.read.schema(StructType([*DEMAND_SCHEMA.fields, StructField("batch_id", LongType())])).option("basePath", sink).parquet(*paths)
+    last = rows.groupBy("begin_of_week").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["begin_of_week", "batch_id"], "left_semi").select(*[f.name for f in DEMAND_SCHEMA.fields])
+
+
+def _files(spark: SparkSession, pattern: str) -> list:
+    """The status of each file that matches a pattern, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in any store that Spark reads."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -141,8 +156,19 @@ def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
 
 
 def _locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    """Sink and progress folder of a job on one feed, the same on every call, so a stopped job goes on where it was."""
-    place = table_location(spark, f"{name}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+    """Sink and progress folder of a job on one feed.
+
+    They are the same on every call, so a stopped job goes on where it was, until a
+    file that it may have read is replaced or gone: then it starts afresh.
+    """
+    job, path = f"{name}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}", table_path(folder, "demand_weeks")
+    files = {f"{file.getPath()} {file.getLen()} {file.getModificationTime()}"
+             for file in [*_files(spark, path), *_files(spark, f"{path}/*.parquet")] if file.isFile()}
+    known = saved_table(spark, f"{job}/files")
+    seen = known.collect() if known is not None else []
+    start = seen[0].start if seen and {row.file for row in seen} <= files else uuid4().hex
+    save_table(spark, spark.createDataFrame([(start, file) for file in sorted(files)], "start string, file string"), f"{job}/files")
+    place = table_location(spark, f"{job}/{start}")
     return f"{place}/rows", f"{place}/progress"
 
 
@@ -175,4 +201,4 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into the current-version table keyed by article and week."""
     sink, progress = _locations(spark, "stream_latest_versions", folder)
     latest_version_updates(_feed(spark, folder), sink, progress)
-    return read_sink(spark, sink, DEMAND_SCHEMA)
+    return current_versions(spark, sink)
