@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from weekcast.operators.holt_winters import fit_holt_winters
 from weekcast.plans import accuracy
 from weekcast.plans.forecast import cluster_series, compute_cluster_forecast
 from weekcast.sources.demand import read_cluster_map, read_demand
@@ -66,3 +67,31 @@ def test_scores_and_ranges_equal_single_runs(spark, sf_small, runs):
         r = ranges["SEAS_CLUSTER1", week]
         assert (r.horizon, r.misses) == (label, len(misses))
         assert (r.low, r.high) == pytest.approx(((1 + value) * math.exp(least(10)) - 1, (1 + value) * math.exp(least(90)) - 1))
+
+
+def test_change_reasons_equal_single_runs(spark, sf_small):
+    demand, mapping = read_demand(spark, sf_small), read_cluster_map(spark, sf_small)
+    before, cutoff = dt.date(2024, 3, 4), dt.date(2024, 3, 11)
+    found, _skipped = accuracy.change_reasons(demand, mapping, [before, cutoff])
+    found = {(r.cluster, r.begin_of_week): r for r in found.collect()}
+
+    def run(as_of, loaded, params=None):
+        """One run on its own: the forecasts, and the parameters of each cluster."""
+        seen = demand.where(F.col("loaded_at") < F.lit(loaded + dt.timedelta(days=2)).cast("timestamp_ntz"))
+        series = cluster_series(seen, mapping, as_of).checkpoint()
+        models = {}
+        for cluster in {r.cluster for r in series.where("valid").select("cluster").distinct().collect()}:
+            fit = fit_holt_winters(series.where(F.col("cluster") == cluster), ["cluster"], params=params and params.get(cluster))
+            models[cluster] = fit.first()
+        curve = {(c, m.last_week + dt.timedelta(weeks=h)): math.expm1(m.level + h * m.slope + m.season[(h - 1) % 52])
+                 for c, m in models.items() for h in range(1, 105)}
+        return curve, {c: (m.alpha, m.beta, m.gamma) for c, m in models.items()}
+
+    previous, params = run(before, before)
+    steps = {"previous": previous, "with_late_rows": run(before, cutoff, params)[0], "with_new_week": run(cutoff, cutoff, params)[0],
+             "refitted": run(cutoff, cutoff)[0]}
+    shared = {key for key in previous if key[1] >= cutoff and all(key in step for step in steps.values())}
+    assert found.keys() == shared and len(shared) >= 103
+    for name, step in steps.items():
+        for key in shared:
+            assert found[key].cutoff == cutoff and found[key][name] == pytest.approx(step[key], rel=1e-9, abs=1e-12)

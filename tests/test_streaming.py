@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 import shutil
 
@@ -9,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from weekcast.operators.weekly import with_category
 from weekcast.plans import quality as Q
 from weekcast.plans import total as T
-from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, read_demand
+from weekcast.plans.forecast import cluster_series, fit_valid
+from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, read_cluster_map, read_demand
 from weekcast.streaming import feed as S
 from weekcast.streaming import feed_oracle as O
 
@@ -131,3 +135,42 @@ def test_a_replaced_feed_gives_its_own_result(spark, sf_small, tmp_path):
         own.coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "demand_weeks.parquet"))
         assert S.stream_latest_versions(spark, str(tmp_path)).count() == Q.latest_versions(own).count()
         assert S.stream_demand_quarantine(spark, str(tmp_path)).count() == own.where(F.weekday("begin_of_week") == 0).count()
+
+
+def test_carried_forecast_equals_the_recursion_in_python(spark, sf_small, load_files, tmp_path):
+    mapping, as_of = read_cluster_map(spark, sf_small), dt.date(2024, 12, 18)
+    demand = read_demand(spark, sf_small)
+    known = demand.where(F.col("loaded_at") < F.lit(dt.date(2023, 12, 20)).cast("timestamp_ntz"))
+    models = fit_valid(cluster_series(known, mapping, dt.date(2023, 12, 18)), ["cluster"]).collect()
+
+    sums = {}
+    rows = with_category(demand).join(mapping, "category_level").where("begin_of_week >= '2023-01-01'")
+    for r in rows.select("cluster", "begin_of_week", "qty_capped", "num_instock_items", F.to_date("loaded_at").alias("day")).collect():
+        if r.day < r.begin_of_week + dt.timedelta(days=9):
+            sales, stock = sums.get((r.cluster, r.begin_of_week), (0, 0))
+            sums[r.cluster, r.begin_of_week] = sales + (r.qty_capped or 0), stock + (r.num_instock_items or 0)
+    want = {}
+    for m in models:
+        level, slope, season, week = m.level, m.slope, list(m.season), m.last_week + dt.timedelta(days=7)
+        while week <= dt.date(2024, 12, 9):
+            sales, stock = sums.get((m.cluster, week), (0, 0))
+            y = math.log1p(sales / stock) if stock and sales > -stock else level + slope + season[0] if sales or stock else 0.0
+            old, trend, before = level, level + slope, season.pop(0)
+            level = m.alpha * (y - before) + (1 - m.alpha) * trend
+            slope = m.beta * (level - old) + (1 - m.beta) * slope
+            season.append(m.gamma * (y - trend) + (1 - m.gamma) * before)
+            week += dt.timedelta(days=7)
+        want |= {(m.cluster, week + dt.timedelta(weeks=h)): math.expm1(level + (h + 1) * slope + season[h % 52]) for h in range(104)}
+
+    found = {(r.cluster, r.begin_of_week): r.seasonality for r in S.stream_cluster_forecast(spark, sf_small).collect()}
+    assert found.keys() == want.keys() and len(found) >= 104
+    assert found == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+    # the same feed in four loads, with a restart after the second
+    sink, progress = str(tmp_path / "sink"), str(tmp_path / "progress")
+    S.start_models(spark.createDataFrame(models), sink)
+    for loads in (load_files[:2], load_files):
+        feed = S.read_feed_stream(spark, _feed_dir(tmp_path, loads), max_files_per_trigger=1)
+        S.carried_forecast(feed, mapping, sink, progress, as_of)
+    ended = S.close_weeks(spark, sink, as_of)
+    assert {(r.cluster, r.begin_of_week): r.seasonality for r in ended.collect()} == pytest.approx(found, rel=1e-9, abs=1e-12)

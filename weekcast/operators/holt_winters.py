@@ -29,7 +29,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,7 @@ def evaluate(y: np.ndarray, lengths: np.ndarray, m: int, params: np.ndarray):
     return sse[:, 0], fitted_list, level[:, 0], slope[:, 0], last
 
 
+PARAMS = ["alpha", "beta", "gamma"]
 FIT_FIELDS = [
     T.StructField("alpha", T.DoubleType()),
     T.StructField("beta", T.DoubleType()),
@@ -172,8 +173,8 @@ def _fit_batches(keys: Sequence[str], period: int, grid: np.ndarray | None, fixe
             y = np.zeros((len(pdf), t_max))
             for i, arr in enumerate(pdf["y"]):
                 y[i, : len(arr)] = np.asarray(arr, dtype=float)
-            if fixed is not None:
-                params = np.tile(np.array(fixed, dtype=float), (len(pdf), 1))
+            if fixed is not None or "alpha" in pdf:
+                params = pdf[PARAMS].to_numpy(dtype=float) if fixed is None else np.tile(np.array(fixed, dtype=float), (len(pdf), 1))
                 sse, fitted, level, slope, last = evaluate(y, lengths, period, params)
             else:
                 params, sse, fitted, level, slope, last = fit_grid(y, lengths, period, grid)
@@ -199,13 +200,14 @@ def fit_holt_winters(
     week_col: str = "begin_of_week",
     period: int = 52,
     grid_steps: int = 5,
-    params: tuple[float, float, float] | None = None,
+    params: tuple[float, float, float] | DataFrame | None = None,
 ) -> DataFrame:
     """Fit every series of a long table (keys, week, value); one result row per series.
 
     Series must be regular weekly series; series shorter than ``2 * period``
     weeks (too short for the start state) give no row.
-    With ``params`` the given (alpha, beta, gamma) are used instead of the grid.
+    With ``params`` the given (alpha, beta, gamma) are used instead of the grid; a table
+    has them by ``keys``, and series that it lacks give no row.
     Output: keys, alpha, beta, gamma, sse, n_weeks, first_week, last_week,
     level, slope, season (the last cycle, ``s[n - m + p]`` at index ``p``),
     fitted (one-step predictions in week order) and y.
@@ -214,9 +216,33 @@ def fit_holt_winters(
     arrays = series_arrays(series, keys, value_col, week_col).where(F.col("n_weeks") >= 2 * period)
     schema = T.StructType([arrays.schema[k] for k in keys] + FIT_FIELDS)
     grid = parameter_grid(grid_steps)
+    if isinstance(params, DataFrame):
+        arrays, params = arrays.join(params.select(*keys, *PARAMS), keys), None
     return arrays.mapInPandas(_fit_batches(keys, period, grid, params), schema)
 
 
+def carry_forward(models: DataFrame, values: Column) -> DataFrame:
+    """The models after more weeks, their parameters kept: one step of the recursion per element of ``values``.
+
+    A null value counts as the step's own prediction.  ``level``, ``slope``, ``season``
+    and ``last_week`` move on; other columns stay as they are.
+    """
+    alpha, beta, gamma = map(F.col, PARAMS)
+
+    def step(state: Column, value: Column) -> Column:
+        before, season = state["season"][0], state["season"]
+        trend = state["level"] + state["slope"]
+        value = F.coalesce(value, trend + before)
+        level = alpha * (value - before) + (1 - alpha) * trend
+        return F.struct(
+            level.alias("level"), (beta * (level - state["level"]) + (1 - beta) * state["slope"]).alias("slope"),
+            F.concat(F.slice(season, F.lit(2), F.size(season)), F.array(gamma * (value - trend) + (1 - gamma) * before)).alias("season"))
+
+    moved = F.aggregate(values, F.struct("level", "slope", "season"), step)
+    return models.withColumns({"_moved": moved, "last_week": F.date_add("last_week", F.size(values) * 7)}).withColumns(
+        {name: F.col("_moved")[name] for name in ("level", "slope", "season")}).drop("_moved")
+
+
 def fitted_rows(models: DataFrame, keys: Sequence[str], week_col: str = "begin_of_week") -> DataFrame:
     """One row per history week: keys, week, ``y`` and one-step ``fitted``."""
     exploded = models.select(*keys, "first_week", F.posexplode(F.arrays_zip("y", "fitted")).alias("t", "_v"))

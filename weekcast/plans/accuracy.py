@@ -1,4 +1,4 @@
-"""How good past cluster forecasts were, and the ranges that follow for the current one.
+"""How good past cluster forecasts were, the ranges that follow for the current one, and why forecasts changed.
 
 Past runs are made again from the rows that had arrived by then.  A run is one more
 key of the series, so all runs share one scan of the feed, one gap fill and one fit:
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules
-from weekcast.operators.holt_winters import forecast_rows
+from weekcast.operators.holt_winters import PARAMS, forecast_rows
 from weekcast.operators.weekly import resum, sum_or_zero, with_category
 from weekcast.plans.categories import FORECAST_HISTORY_FROM
 from weekcast.plans.forecast import (
@@ -27,12 +27,16 @@ from weekcast.plans.forecast import (
     fit_valid,
     flag_series,
     gap_filled_series,
+    skipped_series,
 )
 from weekcast.session import checkpoint_dir
+from weekcast.sinks.tables import save_table
 from weekcast.sources.demand import SNAPSHOT_DATE, cutoff_monday, read_cluster_map, read_demand
 
 #: Cut-off Mondays of the runs that are scored: one a quarter, the first with two and a half years of history.
 PAST_CUTOFFS = [dt.date(2018, 7, 2) + dt.timedelta(days=91 * k) for k in range(25)]
+#: Cut-off Mondays of the weekly runs whose changes are explained.
+WEEKLY_CUTOFFS = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * k) for k in range(51)]
 #: A weekly run starts this many days after its cut-off Monday, at midnight.
 RUN_DELAY = 2
 #: Weeks ahead that are scored together, by the last of them.
@@ -123,6 +127,35 @@ def forecast_ranges(forecast: DataFrame, past: DataFrame, as_of, share: int = 80
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 
+def change_reasons(demand: DataFrame, mapping: DataFrame, cutoffs: Sequence[dt.date]) -> tuple[DataFrame, DataFrame]:
+    """(forecasts of each weekly run in the steps that lead to them from the run before, series that a run skips).
+
+    ``previous`` is the run before.  ``with_late_rows`` adds the rows that have arrived since for its weeks,
+    ``with_new_week`` the newest week as well, both with its parameters; ``refitted`` is the run's own forecast.
+    ``cutoffs`` are a week apart.  A cluster that any of the four skips has no rows for that run.
+    """
+    checkpoint_dir(demand.sparkSession)
+    keys, week = ["cutoff", "cluster"], 7
+    series = run_series(demand, mapping, cutoffs).checkpoint()  # small, and read three times
+    models = fit_valid(series, keys).select(*keys, *PARAMS, "last_week", "level", "slope", "season").checkpoint()
+    later = run_series(demand, mapping, cutoffs[:-1], delay=RUN_DELAY + week)
+    next_run = F.date_add("cutoff", week).alias("cutoff")
+    before = models.select(next_run, *[c for c in models.columns if c != "cutoff"])
+
+    def forecasts(of: DataFrame, name: str) -> DataFrame:
+        return forecast_rows(of, keys, HORIZON, PERIOD).select(*keys, "begin_of_week", F.expm1("forecast").alias(name))
+
+    late = fit_valid(later, keys, params=models).select(next_run, "cluster", "last_week", "level", "slope", "season")
+    steps = [forecasts(before, "previous"), forecasts(late, "with_late_rows"),
+             forecasts(fit_valid(series, keys, params=before), "with_new_week"), forecasts(models, "refitted")]
+    joined = steps[0]
+    for step in steps[1:]:
+        joined = joined.join(step, [*keys, "begin_of_week"])
+    skipped = skipped_series(series, keys).withColumn("step", F.lit("run")).unionByName(
+        skipped_series(later, keys).select(next_run, "cluster", "n_weeks", "bad_weeks", "reason", F.lit("with_late_rows").alias("step")))
+    return joined.where("begin_of_week >= cutoff"), skipped
+
+
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the cluster forecasts that 25 past runs would have published, by weeks ahead."""
     return score_forecasts(past_forecasts(read_demand(spark, folder), read_cluster_map(spark, folder), PAST_CUTOFFS, SNAPSHOT_DATE))
@@ -133,3 +166,13 @@ def cluster_forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
     demand, mapping = read_demand(spark, folder), read_cluster_map(spark, folder)
     forecast, _skipped = compute_cluster_forecast(demand, mapping, SNAPSHOT_DATE)
     return forecast_ranges(forecast, past_forecasts(demand, mapping, PAST_CUTOFFS, SNAPSHOT_DATE), SNAPSHOT_DATE)
+
+
+def forecast_change_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each weekly run's cluster forecast differs from the one before: late rows, the new week or new parameters.
+
+    Clusters that a run skips go to table ``forecast_change_reasons_skipped``, with the reason.
+    """
+    reasons, skipped = change_reasons(read_demand(spark, folder), read_cluster_map(spark, folder), WEEKLY_CUTOFFS)
+    save_table(spark, skipped, "forecast_change_reasons_skipped")
+    return reasons

@@ -18,6 +18,9 @@ executor) rewrites exactly what it wrote before:
   readers take each week from the last whole batch that has it, so a stop at any
   point loses no row.  The greatest version wins, so batch boundaries and replays
   don't matter.
+* ``carried_forecast``: a table of one forecast model per cluster, with the sums of
+  the weeks that it has yet to take in.  Each batch writes the table anew from the one
+  before; a week enters its cluster's model once its time to arrive is over.
 """
 
 from __future__ import annotations
@@ -32,13 +35,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from weekcast.functions.categories import DEFAULT_RELABEL_RULES, Rules, category_key, relabel_category
-from weekcast.operators.weekly import MEASURES
+from weekcast.functions.dates import is_monday
+from weekcast.functions.measures import zero_aware_log_rate
+from weekcast.operators.holt_winters import PARAMS, carry_forward, forecast_rows
+from weekcast.operators.weekly import MEASURES, category_week_totals as sum_categories, cluster_week_totals, resum
+from weekcast.plans.accuracy import RUN_DELAY
+from weekcast.plans.forecast import SERIES_MEASURES, cluster_series, fit_valid, skipped_series
 from weekcast.plans.quality import latest_versions
 from weekcast.plans.total import compute_total_seasonality
 from weekcast.session import checkpoint_dir
 from weekcast.sinks.tables import save_table, saved_table, table_location
-from weekcast.sources.demand import DEMAND_SCHEMA, SNAPSHOT_DATE, completed_weeks, quarantine_reason, table_path
-
+from weekcast.sources.demand import (
+    DEMAND_SCHEMA,
+    SNAPSHOT_DATE,
+    completed_weeks,
+    cutoff_monday,
+    quarantine_reason,
+    read_cluster_map,
+    read_demand,
+    table_path,
+)
+
+
+#: The forecast models that the stream carries on were fitted at this cut-off.
+CARRIED_FROM = dt.date(2023, 12, 18)
+#: Days from a week's Monday to the midnight when it enters the models; later rows don't count.
+ENTRY_DELAY = 7 + RUN_DELAY
 
 CURVE_SCHEMA = StructType().add("begin_of_week", "date").add("smooth_seasonality", "double")
 
@@ -133,6 +155,70 @@ def current_versions(spark: SparkSession, sink: str, before: int = sys.maxsize)
     return rows.join(last, ["begin_of_week", "batch_id"], "left_semi").select(*[f.name for f in DEMAND_SCHEMA.fields])
 
 
+def _model_table(spark: SparkSession, sink: str, before: int = sys.maxsize) -> DataFrame:
+    """The models of ``carried_forecast`` as the last whole batch before a batch left them."""
+    done = [int(file.getPath().getParent().getName().split("=")[1]) for file in _files(spark, f"{sink}/batch_id=*/_SUCCESS")]
+    return spark.read.parquet(f"{sink}/batch_id={max(batch for batch in done if batch < before)}")
+
+
+def _enter_weeks(models: DataFrame, until: dt.date, as_of: str | dt.date) -> DataFrame:
+    """Take each model through the weeks whose rows had until ``until`` to arrive; a week without rows counts as 0."""
+    last = min(until - dt.timedelta(days=ENTRY_DELAY), cutoff_monday(as_of) - dt.timedelta(days=7))
+    first = F.date_add("last_week", 7)
+    weeks = F.when(first <= F.lit(last), F.sequence(first, F.lit(last), F.expr("INTERVAL 7 DAYS"))).otherwise(F.array().cast("array<date>"))
+    rates = F.map_from_entries(F.transform("waiting", lambda week: F.struct(
+        week["begin_of_week"], zero_aware_log_rate(*[week[measure] for measure in SERIES_MEASURES]))))
+    values = F.transform(weeks, lambda week: F.when(F.map_contains_key("_rates", week), F.try_element_at("_rates", week)).otherwise(0.0))
+    moved = carry_forward(models.withColumn("_rates", rates).withColumn("_values", values), F.col("_values"))
+    return moved.withColumn("waiting", F.filter("waiting", lambda week: week["begin_of_week"] > F.col("last_week"))).drop("_rates", "_values")
+
+
+def start_models(models: DataFrame, sink: str) -> None:
+    """Make fitted models, one per ``cluster``, the ones that ``carried_forecast`` starts from."""
+    waiting = F.array().cast("array<struct<begin_of_week:date,qty_capped:double,num_instock_items:bigint>>")
+    models.select("cluster", *PARAMS, "last_week", "level", "slope", "season", waiting.alias("waiting")).write.mode(
+        "overwrite").parquet(f"{sink}/batch_id=-1")
+
+
+def carried_forecast(stream: DataFrame, mapping: DataFrame, sink: str, checkpoint: str, as_of: str | dt.date,
+                     rules: Rules = DEFAULT_RELABEL_RULES, available_now: bool = True):
+    """Carry each cluster's model forward as its weeks become complete, and republish the forecasts after every batch.
+
+    The feed comes in the order of ``loaded_at``.  A week enters in its turn, with the rows loaded up to
+    ``ENTRY_DELAY`` days after its Monday, when a later row shows that this time is over.  So batches of any size
+    and restarts give the same models.  Weeks from the cut-off of ``as_of`` on stay out.  The newest forecasts are
+    table ``forecast`` in ``sink``.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = batch.agg(F.to_date(F.max("loaded_at"))).first()[0]
+        held = _model_table(spark, sink, batch_id)
+        in_time = F.to_date("loaded_at") < F.date_add("begin_of_week", ENTRY_DELAY)
+        rows = batch.where(is_monday("begin_of_week") & (F.col("begin_of_week") < F.lit(cutoff_monday(as_of))) & in_time)
+        new = cluster_week_totals(sum_categories(rows, rules, measures=SERIES_MEASURES), mapping, measures=SERIES_MEASURES)
+        waiting = resum(held.select("cluster", F.inline("waiting")).unionByName(new.drop("rows")), ["cluster"],
+                        measures=SERIES_MEASURES, count_rows=False)
+        weeks = waiting.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("begin_of_week", *SERIES_MEASURES))).alias("new"))
+        models = held.join(weeks, "cluster", "left").withColumn("waiting", F.coalesce("new", "waiting")).drop("new")
+        _enter_weeks(models, seen or CARRIED_FROM, as_of).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        save_table(spark, _carried_rows(_model_table(spark, sink)), "forecast", sink)
+
+    return _run(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
+def close_weeks(spark: SparkSession, sink: str, as_of: str | dt.date) -> DataFrame:
+    """Publish the forecasts with all weeks that are complete by the date ``as_of``, though no later row has shown it.
+
+    The models themselves wait for such a row, so rows that are still under way count in the next batch.
+    """
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return save_table(spark, _carried_rows(_enter_weeks(_model_table(spark, sink), day, as_of)), "forecast", sink)
+
+
+def _carried_rows(models: DataFrame) -> DataFrame:
+    return forecast_rows(models, ["cluster"]).select("cluster", "begin_of_week", F.expm1("forecast").alias("seasonality"))
+
+
 def _files(spark: SparkSession, pattern: str) -> list:
     """The status of each file that matches a pattern, in any store that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -202,3 +288,19 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     sink, progress = _locations(spark, "stream_latest_versions", folder)
     latest_version_updates(_feed(spark, folder), sink, progress)
     return current_versions(spark, sink)
+
+
+def stream_cluster_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed through last year's cluster models; return their forecasts from the current cut-off on.
+
+    Clusters without a model go to table ``stream_cluster_forecast_skipped``, with the reason.
+    """
+    sink, progress = _locations(spark, "stream_cluster_forecast", folder)
+    mapping = read_cluster_map(spark, folder)
+    if not exists(spark, f"{sink}/batch_id=-1/_SUCCESS"):
+        known = F.col("loaded_at") < F.lit(CARRIED_FROM + dt.timedelta(days=RUN_DELAY)).cast("timestamp_ntz")
+        series = cluster_series(read_demand(spark, folder).where(known), mapping, CARRIED_FROM)
+        save_table(spark, skipped_series(series, ["cluster"]), "stream_cluster_forecast_skipped")
+        start_models(fit_valid(series, ["cluster"]), sink)
+    carried_forecast(_feed(spark, folder), mapping, sink, progress, SNAPSHOT_DATE)
+    return close_weeks(spark, sink, SNAPSHOT_DATE)
