@@ -146,18 +146,24 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "BUCKET", 16)
     monkeypatch.setattr(topk, "STEEP", 0.5)
     monkeypatch.setattr(topk, "QUERIES", 50)
+    monkeypatch.setattr(topk, "ROWS", 100)
     rng = np.random.default_rng(5)
     vectors = np.repeat(rng.integers(-9, 9, (40, 5)), 8, 0)
     vectors[::3] *= rng.integers(1, 20, (107, 1))
     vectors[5] = 0
     rows = [(k, [int(x) for x in v]) for k, v in enumerate(vectors)] + [(1000, None), (None, [1, 2, 3, 4, 5])]
-    found = topk.top_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 2 == 0)
+    table = spark.createDataFrame(rows + rows[:9], "vec_id long, vector array<long>").withColumns({"block": F.lit(1), "score": F.lit("x")})
+    found = topk.top_products(table, F.col("vec_id") % 2 == 0)
     expected = set()
     for q in range(0, 320, 2):
         scores = vectors @ vectors[q]
         order = [k for k in np.lexsort((np.arange(320), -scores)) if k != q][:5]
         expected |= {(q, rank + 1, int(k), int(scores[k])) for rank, k in enumerate(order)}
-    assert {tuple(r) for r in found.collect()} == expected
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert not topk.top_products(table.limit(0), F.col("vec_id") % 2 == 0).take(1)
+    assert not topk.top_products(table, F.col("vec_id") < 0).take(1)
+    few = topk.top_products(table.where("vec_id in (7, 8, 9)"), F.col("vec_id") == 8).collect()
+    assert {r.vec_id for r in few} == {7, 9}
 
 
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><div class="site-header">Site</div><div class="sidebar"><li>x<li>y</div>

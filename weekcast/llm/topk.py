@@ -1,11 +1,15 @@
 """Exact top-k search by inner product, with vectors grouped by length.
 
-All vectors are dealt into buckets by length, longest first.  A vector can only
-reach a query's k-th best score so far if its cosine with the query passes a
-threshold that the score and the bucket's greatest length give.  Where that
-exceeds 1 the whole bucket is left out.  A high threshold also bounds each
-single coordinate, so the query's heaviest coordinates sort out most vectors; a
-low one leaves pruning by length alone.  What remains is multiplied out.
+Blocks of queries meet blocks of rows in tasks of their own.  A task sorts its rows
+by length into buckets, longest first.  A vector can only reach a query's k-th best
+score so far if its cosine with the query passes a threshold that the score and the
+bucket's greatest length give.  Where that exceeds 1 the whole bucket is left out.
+A high threshold also bounds each single coordinate, so the query's heaviest
+coordinates sort out most vectors; a low one leaves pruning by length alone.  What
+remains is multiplied out.
+
+The longest rows of all are searched first, so that every task starts with a score to
+beat and returns few rows.
 """
 
 from __future__ import annotations
@@ -18,16 +22,17 @@ from pyspark.sql import functions as F
 from weekcast.llm.text import read_table
 from weekcast.session import checkpoint_dir
 
-#: Vectors in one bucket, and queries searched in one pass over all vectors.
-BUCKET, QUERIES = 1024, 4096
+#: Vectors in one bucket, and queries and rows that meet in one task at a time.
+BUCKET, QUERIES, ROWS = 1024, 4096, 8192
 #: From this cosine on, single coordinates are tested before products are formed.
 STEEP = 0.9
 #: Coordinates tested per query.
 TESTED = 4
 
 
-def matrix(lists: pa.Array, width: int) -> np.ndarray:
+def matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     """The lists as rows of a matrix of doubles, zeros after a short list."""
+    lists = lists.combine_chunks()
     sizes, values = lists.value_lengths().to_numpy(zero_copy_only=False), lists.flatten().to_numpy(zero_copy_only=False)
     out = np.zeros((len(lists), width))
     out[np.arange(width) < sizes[:, None]] = values
@@ -45,10 +50,10 @@ def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.n
 class Search:
     """The k best rows for some queries, updated bucket by bucket."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, floor: np.ndarray | None = None):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, floor: np.ndarray):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.lengths = np.linalg.norm(vectors, axis=1)
-        self.floor = np.full(len(ids), -np.inf) if floor is None else floor.copy()
+        self.floor = floor.copy()
         self.query, self.found, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.heavy = np.argsort(-np.abs(vectors), axis=1)[:, :TESTED]
 
@@ -60,8 +65,7 @@ class Search:
         for place in self.heavy[open_].T:
             q = own[np.arange(len(open_)), place]
             reach = np.sqrt(np.maximum((1 - cosine**2) * (1 - q**2), 0)) + 1e-9
-            out &= np.abs(unit[:, place].T - (cosine * q)[:, None]) <= reach[:, None]
-            out |= unit[:, place].T * np.sign(q)[:, None] > np.abs(cosine * q)[:, None]  # still closer to the query
+            out &= unit[:, place].T * np.sign(q)[:, None] >= (cosine * np.abs(q) - reach)[:, None]
         return out
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -98,50 +102,50 @@ class Search:
         self.floor[full] = np.maximum(self.floor[full], self.scores[last])
 
 
+def _search(queries: DataFrame, rows: DataFrame, blocks: int, parts: int, width: int, k: int) -> DataFrame:
+    """(query_id, vec_id, score): each query's k best rows of every part, if they reach its ``floor``."""
+    def dealt(table: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
+        place = F.pmod(F.xxhash64("vec_id", "vector", F.lit(own)), F.lit(count)).cast("int")
+        return table.withColumn(own, place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    def meet(asked: pa.Table, given: pa.Table) -> pa.Table:
+        found = Search(asked["vec_id"].to_numpy(), matrix(asked["vector"], width), k, asked["floor"].to_numpy())
+        ids, vectors = given["vec_id"].to_numpy(), matrix(given["vector"], width)
+        order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
+        for low in range(0, len(order) if len(asked) else 0, BUCKET):
+            bucket = order[low : low + BUCKET]
+            found.add(ids[bucket], vectors[bucket])
+        return pa.table([found.ids[found.query], found.found.astype(np.int64), found.scores.astype(np.int64)], ["query_id", "vec_id", "score"])
+
+    left = dealt(queries.toDF(*queries.columns), "block", blocks, "part", parts).groupBy("block", "part")  # toDF: columns of its own
+    right = dealt(rows, "part", parts, "block", blocks).groupBy("block", "part")
+    return left.cogroup(right).applyInArrow(meet, "query_id long, vec_id long, score long")
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows of highest inner product with each query, other than itself.
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; sums of
     products must stay below 2**53.  Ties go to the smaller id.  Null ids and
-    vectors take no part; a short vector counts as followed by zeros.
+    vectors take no part; a short vector counts as followed by zeros.  Rows repeated
+    in full count once.  An empty table or one without queries gives no rows.
     """
-    spark = vectors.sparkSession
-    checkpoint_dir(spark)
-    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x.cast("double"))
+    checkpoint_dir(vectors.sparkSession)
     rows = vectors.where("vec_id is not null and vector is not null").select(
-        "vec_id", "vector", length.alias("length")).checkpoint()
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    dealt = rows.repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
-    longest = rows.orderBy(F.desc("length"), "vec_id").limit(BUCKET).toArrow().combine_chunks()
-    queries = rows.where(is_query).select("vec_id", "vector")
-    blocks = -(-queries.count() // QUERIES)
-    results = None
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if not len(part):
-            continue
-        ids, asked = part["vec_id"].to_numpy(), matrix(part["vector"].combine_chunks(), width)
-        first = Search(ids, asked, k)
-        first.add(longest["vec_id"].to_numpy(), matrix(longest["vector"].combine_chunks(), width))
-        shared = spark.sparkContext.broadcast((ids, asked, first.floor))
-
-        def search(batches, shared=shared):
-            ids, asked, floor = shared.value
-            own = Search(ids, asked, k, floor)
-            for batch in batches:
-                for low in range(0, len(batch), BUCKET):
-                    piece = batch.slice(low, BUCKET)
-                    own.add(piece.column(0).to_numpy(), matrix(piece.column(1), width))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[own.query]), pa.array(own.found), pa.array(own.scores.astype(np.int64))],
-                                             ["query_id", "vec_id", "score"])
-
-        found = dealt.select("vec_id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
-        results = found if results is None else results.union(found)
-    if results is None:
-        results = spark.createDataFrame([], "query_id long, vec_id long, score long")
+        F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"), is_query.alias("asks")).dropDuplicates(["vec_id", "vector"]).checkpoint()
+    given, asked, width = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    blocks, parts = max(1, -(-asked // QUERIES)), max(1, -(-given // ROWS))
+    queries, rows = rows.where("asks").select("vec_id", "vector"), rows.drop("asks")
+
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    longest = rows.orderBy(length.desc(), "vec_id").limit(BUCKET)
+    first = _search(queries.withColumn("floor", F.lit(float("-inf"))), longest, blocks, 1, width, k)
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count(F.lit(1)) >= k, F.min("score").cast("double")).alias("floor"))
+    ready = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return results.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    return _search(ready, rows, blocks, parts, width, k).withColumn("rank", F.row_number().over(by_score)).where(
+        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
