@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 from weekcast.operators import clustering as CL
 from weekcast.plans import clustering as P
 from weekcast.plans import clustering_oracle as O
+from weekcast.plans.categories import static_cluster_map
 
 CASES = [
     ("category_panel", P.category_panel, O.CATEGORY_PANEL_SQL),
@@ -127,3 +128,25 @@ def test_ties_merge_one_by_one_in_name_order(spark):
     cuts = CL.cut_tree(tree, points, list(range(1, 8)))
     assert {r.k: r.n for r in cuts.groupBy("k").agg(F.countDistinct("cluster").alias("n")).collect()} == {k: k for k in range(1, 8)}
     assert {r["count"] for r in cuts.groupBy("k").count().collect()} == {7}
+
+
+def test_learned_map_and_its_agreement_match_python(spark, sf_mid):
+    d = P.correlation_distance(spark, sf_mid).toPandas()
+    names = sorted(d["category_a"].unique())
+    merges = ward_numpy(names, d.pivot(index="category_a", columns="category_b", values="d").loc[names, names].to_numpy())
+    group = {name: name for name in names}
+    for _cost, members in sorted(merges, key=lambda m: (m[0], m[1]))[:len(names) - 8]:
+        group |= dict.fromkeys(members, members[0])
+    label = {first: f"SEAS_CLUSTER{k}" for k, first in enumerate(sorted(set(group.values())), 1)}
+    learned = {name: label[first] for name, first in group.items()}
+    assert len(label) == 8
+
+    rows = {r.category_level: r for r in P.cluster_map_agreement(spark, sf_mid).collect()}
+    assert {r.category_level: r.cluster for r in P.learned_cluster_map(spark, sf_mid).collect()} == learned
+    static = {r.category_level: r.cluster for r in static_cluster_map(spark, sf_mid).collect()}
+    assert rows.keys() == learned.keys() | static.keys()
+    shared = learned.keys() & static.keys()
+    for name, row in rows.items():
+        assert (row.learned_cluster, row.static_cluster) == (learned.get(name), static.get(name))
+        same = [(learned[name] == learned[x]) == (static[name] == static[x]) for x in shared - {name}] if name in shared else []
+        assert row.same_group_share == (pytest.approx(sum(same) / len(same)) if same else None)

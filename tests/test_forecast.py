@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import numpy as np
@@ -102,6 +103,45 @@ def test_cluster_params_match_brute_force(spark, sf_mid):
         assert r.n_weeks == len(y)
 
 
+def _expm1(values):
+    return [math.expm1(v) for v in values]
+
+
+def test_cluster_fits_and_forecasts_match_brute_force(spark, sf_mid):
+    series = FC.cluster_gap_filled_weeks(spark, sf_mid).orderBy("cluster", "begin_of_week").toPandas()
+    params = {r.cluster: (r.alpha, r.beta, r.gamma) for r in FC.holt_winters_params(spark, sf_mid).collect()}
+    tables = [job(spark, sf_mid).orderBy("cluster", "begin_of_week").toPandas()
+              for job in (FC.holt_winters_fitted, FC.holt_winters_forecast, FC.cluster_forecast)]
+    assert all(set(table["cluster"]) == set(params) for table in tables)
+    for cluster, own in series[series["cluster"].isin(list(params))].groupby("cluster"):
+        fitted, forecast, both = (table[table["cluster"] == cluster] for table in tables)
+        y, weeks = list(own["log_sales_norm"]), list(own["begin_of_week"])
+        _sse, want, level, slope, season = brute_force(y, 52, *params[cluster])
+        ahead = [level + h * slope + season[(h - 1) % 52] for h in range(1, 105)]
+        future = [weeks[-1] + dt.timedelta(weeks=h) for h in range(1, 105)]
+        assert list(fitted["begin_of_week"]) == weeks and list(fitted["y"]) == pytest.approx(y)
+        assert list(fitted["fitted"]) == pytest.approx(want, abs=1e-9)
+        assert list(forecast["begin_of_week"]) == future and list(forecast["h"]) == list(range(1, 105))
+        assert list(forecast["forecast"]) == pytest.approx(ahead, abs=1e-9)
+        assert list(both["begin_of_week"]) == weeks + future
+        assert list(both["seasonality"]) == pytest.approx(_expm1(want + ahead), abs=1e-8)
+
+
+def test_article_forecasts_match_brute_force(spark, sf_small):
+    series = FC.article_gap_filled_weeks(spark, sf_small).orderBy("article_id", "begin_of_week").toPandas()
+    found = dict(list(FC.article_holt_winters_forecast(spark, sf_small).orderBy("article_id", "h").toPandas().groupby("article_id")))
+    long = {article: own for article, own in series.groupby("article_id") if len(own) >= 104}
+    assert found.keys() == long.keys() and len(long) > 5
+    for article, own in long.items():
+        y = [math.log1p(max(q, 0.0)) for q in own["qty_capped"]]
+        best = min((round(brute_force(y, 52, *p)[0], 9), *p) for p in parameter_grid())
+        _sse, _fitted, level, slope, season = brute_force(y, 52, *best[1:])
+        rows = found[article]
+        assert tuple(rows[["alpha", "beta", "gamma"]].iloc[0]) == best[1:]
+        assert list(rows["begin_of_week"]) == [own["begin_of_week"].iloc[-1] + dt.timedelta(weeks=h) for h in range(1, 105)]
+        assert list(rows["forecast"]) == pytest.approx(_expm1(level + h * slope + season[(h - 1) % 52] for h in range(1, 105)), rel=1e-7, abs=1e-8)
+
+
 def test_cluster_forecast_shape(spark, sf_mid):
     out = FC.cluster_forecast(spark, sf_mid)
     per = {r.cluster: r["count"] for r in out.groupBy("cluster").count().collect()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from weekcast.plans import refresh as R
 from weekcast.plans import refresh_oracle as O
+from weekcast.plans.forecast import cluster_forecast
 from weekcast.sinks.tables import conform_sink_types, overwrite_table, save_table, saved_table
 from weekcast.sinks.versions import Versions
 from weekcast.sources.demand import read_cluster_map, read_demand
@@ -123,3 +124,10 @@ def test_readers_see_whole_versions(spark, tmp_path):
     assert versions.publish({"b": spark.range(7)}) == 3 and versions.current() == 3
     with pytest.raises(ValueError, match="no version 9"):
         versions.withdraw(9)
+
+
+def test_forecast_table_holds_one_copy_of_the_forecast(spark, sf_small):
+    found = {(r.cluster, r.begin_of_week): float(r.seasonality) for r in R.overwrite_forecast_table(spark, sf_small).collect()}
+    want = {(r.cluster, r.begin_of_week): r.seasonality for r in cluster_forecast(spark, sf_small).collect()}
+    assert found == pytest.approx(want, abs=1e-12)
+    assert spark.table(R.CLUSTER_TABLE).count() == len(want) > 0
