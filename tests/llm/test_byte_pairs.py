@@ -54,6 +54,21 @@ def test_merges_that_make_an_earlier_pair_are_in_order():
     assert [ids.tolist() for ids in own.encode(texts)] == [other.encode_ordinary(text) for text in texts]
 
 
+def test_short_words_are_merged_side_by_side(ranks, monkeypatch):
+    own, other, rng, alone = byte_pairs.BytePairs(ranks), library(ranks), random.Random(7), []
+    monkeypatch.setattr(own, "merge", lambda words: alone.extend(words) or byte_pairs.BytePairs.merge(own, words))
+    texts = [" ".join("".join(rng.choice("etaoin shrdlué") for _ in range(size)).replace(" ", "") for _ in range(9)) for size in range(1, 90)]
+    assert [ids.tolist() for ids in own.encode(texts)] == [other.encode_ordinary(text) for text in texts]
+    assert alone and min(map(len, alone)) > byte_pairs.SHORT
+
+
+def test_bytes_outside_the_vocabulary():
+    own = byte_pairs.BytePairs(b"\n".join(base64.b64encode(token) + b" %d" % k for k, token in enumerate([b"x", b"ab", b"xab"])))
+    assert [ids.tolist() for ids in own.encode(["abx", "xabab"])] == [[1, 0], [2, 1]]
+    with pytest.raises(KeyError):
+        own.encode(["xa"])
+
+
 def test_columns(spark, ranks):
     rows = [(1, "Hello, Wörld", "x"), (2, None, "x"), (3, "", "x"), (3, "", "x"), (4, "<|endoftext|>", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")

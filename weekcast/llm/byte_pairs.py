@@ -1,11 +1,13 @@
 """Byte-level BPE encoding and decoding by replaying the merges over all words of a slice of the corpus.
 
-A text is cut into words by the split pattern of its vocabulary.  The distinct
-words of a slice of texts are laid out side by side, and an index holds, for each
-merge, the places of the pairs it joins.  Merges are then applied in order of
-rank, each at all its places at once; only a joined pair's two neighbours change,
-and go into the index anew.  The work so depends on the number of distinct words,
-not on the length of the texts, and a very long word costs no more than others.
+A text is cut into words by the split pattern of its vocabulary, and merges are
+replayed over the distinct words of a slice of texts.  Short words stand side by
+side as the columns of a matrix: each step joins the first pair of least rank in
+every word at once, and looks up only the two pairs beside it anew.  Long words,
+which would need many steps, are laid out in a row, with an index that holds, for
+each merge, the places of the pairs it joins; merges are applied in order of rank.
+The work so depends on the number of distinct words, not on the length of the
+texts, and a very long word costs no more than others.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from weekcast.llm.text import read_table, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that one Python worker remembers before it starts anew, and the longest of them.
 REMEMBERED, SHORT = 1 << 19, 64
+#: Stands for no pair among pairs ordered by rank and place.
+NONE = np.iinfo(np.int64).max
 
 
 class BytePairs:
@@ -46,6 +50,64 @@ class BytePairs:
         for token, rank in self.ranks.items():
             if len(token) == 2:
                 self.pairs[int.from_bytes(token)] = rank
+        #: The id of each single byte; those that are no tokens have ids past the vocabulary's.
+        self.past = max(self.tokens, default=-1) + 1
+        self.bytes = np.array([self.ranks.get(bytes([b]), self.past + b) for b in range(256)])
+        #: All pairs of ids that make a token, as one number each, in order, and the ids that they make.
+        self.end = self.past + 256
+        ids = {bytes([b]): k for b, k in enumerate(self.bytes.tolist())} | self.ranks
+        made = [(ids[token[:k]] * (self.end + 1) + ids[token[k:]], rank) for token, rank in self.ranks.items()
+                for k in range(1, len(token)) if token[:k] in ids and token[k:] in ids]
+        self.joined, self.makes = np.array(sorted(made) + [(NONE, 0)]).T.copy()
+
+    def merge_short(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word of up to ``SHORT`` bytes, as little-endian 32-bit integers."""
+        out, sizes = [b""] * len(words), np.array([len(word) for word in words])
+        for high in range(8, SHORT + 8, 8):
+            chosen = np.flatnonzero((sizes > high - 8) & (sizes <= high))
+            if len(chosen):
+                for k, ids in zip(chosen.tolist(), self._merge_columns([words[k] for k in chosen.tolist()], sizes[chosen], high)):
+                    out[k] = ids
+        return out
+
+    def _ranked(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The order of the pairs of two ids at a place: by rank, then by place."""
+        pair = left * (self.end + 1) + right
+        at = np.searchsorted(self.joined, pair)
+        return np.where(self.joined[at] == pair, self.makes[at] * SHORT + place, NONE)
+
+    def _merge_columns(self, words: list[bytes], sizes: np.ndarray, high: int) -> list[bytes]:
+        # one row per byte and one past the end, whose id is in no pair; it also stands before the first byte
+        raw = np.frombuffer(b"".join(word.ljust(high, b"\0") for word in words), np.uint8).reshape(-1, high).T
+        rows = np.arange(high + 1, dtype=np.int32)[:, None]
+        ids = np.full((high + 1, len(words)), self.end)
+        ids[:-1] = np.where(rows[:-1] < sizes, self.bytes[raw], self.end)
+        after, before = np.repeat(rows + 1, len(words), 1), np.repeat(rows - 1, len(words), 1)
+        before[0] = high
+        order = np.full(ids.shape, NONE)
+        first = np.where(rows[1:-1] < sizes, self.pairs[raw[:-1].astype(np.int64) << 8 | raw[1:]], -1)
+        order[:-2] = np.where(first >= 0, first * SHORT + rows[:-2], NONE)
+        del raw, first
+        while True:
+            least = order.min(0)
+            word = np.flatnonzero(least < NONE)
+            if not len(word):
+                break
+            made, place = np.divmod(least[word], SHORT)
+            gone = after[place, word]
+            last, prior = after[gone, word], before[place, word]
+            ids[place, word], ids[gone, word] = made, -1
+            after[place, word], before[last, word] = last, place
+            order[gone, word] = NONE
+            order[place, word] = self._ranked(made, ids[last, word], place)
+            order[prior, word] = self._ranked(ids[prior, word], made, prior)
+        ids = ids.T
+        kept = (ids >= 0) & (ids < self.end)
+        limits, ids = np.cumsum(kept.sum(1)) * 4, ids[kept]
+        if len(ids) and ids.max() >= self.past:
+            raise KeyError(f"byte {int(np.flatnonzero(self.bytes == ids.max())[0])} is not in the vocabulary")
+        data = ids.astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip([0, *limits.tolist()], limits.tolist())]
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """The token ids of each word, merges being applied to all words in order of rank."""
@@ -112,8 +174,12 @@ class BytePairs:
         whole = [self.ranks.get(word.encode()) for word in new]
         known.update((word, rank.to_bytes(4, "little")) for word, rank in zip(new, whole) if rank is not None)
         rest = [word for word, rank in zip(new, whole) if rank is None]
-        if rest:
-            known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(rest, self.merge([word.encode() for word in rest])))
+        coded = [word.encode() for word in rest]
+        short = [k for k, word in enumerate(coded) if len(word) <= SHORT]
+        known.update(zip([rest[k] for k in short], self.merge_short([coded[k] for k in short])))
+        long = [k for k, word in enumerate(coded) if len(word) > SHORT]
+        if long:
+            known.update((rest[k], np.array(ids, "<u4").tobytes()) for k, ids in zip(long, self.merge([coded[k] for k in long])))
         out = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
         for word in rest:
             if len(word) > SHORT:
