@@ -267,3 +267,18 @@ def test_category_skips_complement_forecasts(spark, data_root):
         skips = {r.category_level: r.reason for r in FC.category_forecast_skips(spark, folder).collect()}
         assert not fc & set(skips)
         assert all(reason for reason in skips.values())
+
+
+def test_article_series_are_spread_by_the_size_of_the_feed(spark):
+    weeks, copies = 110, 400
+    # made-up feed of four splits: 50 articles with one row a week, and one article that holds many copies of a row
+    rows = spark.range(0, 50 * weeks + copies, 1, 4).select(
+        F.when(F.col("id") < 50 * weeks, F.col("id") % 50).otherwise(99).alias("article_id"),
+        F.expr(f"date_add(date'2020-01-06', int(if(id < {50 * weeks}, id div 50, 0)) * 7)").alias("begin_of_week"),
+        F.lit(2.0).alias("qty_capped"), F.lit(3).cast("long").alias("num_instock_items"))
+    series = FC.article_weeks(rows, "2024-01-01")
+    held = series.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("article_id").alias("articles")).collect()
+    assert len(held) > 20 and max(r.articles for r in held) <= 8
+    found = {r.article_id: (r.n, r.qty, r.stock) for r in series.groupBy("article_id").agg(
+        F.count("*").alias("n"), F.sum("qty_capped").alias("qty"), F.sum("num_instock_items").alias("stock")).collect()}
+    assert found == {**{k: (weeks, 2.0 * weeks, 3 * weeks) for k in range(50)}, 99: (1, 2.0 * copies, 3 * copies)}
